@@ -10,8 +10,8 @@ WITH distinct_rows AS (
 ),
 clean AS (
     SELECT stock_id, time_id, seconds_in_bucket, seq,
-           CASE WHEN isnan(bid_price1) OR isinf(bid_price1) THEN NULL ELSE bid_price1 END AS bp1,
-           CASE WHEN isnan(ask_price1) OR isinf(ask_price1) THEN NULL ELSE ask_price1 END AS ap1,
+           CASE WHEN lower(CAST(bid_price1 AS VARCHAR)) IN ('nan', '-nan', 'inf', '-inf', 'infinity', '-infinity') THEN NULL ELSE bid_price1 END AS bp1,
+           CASE WHEN lower(CAST(ask_price1 AS VARCHAR)) IN ('nan', '-nan', 'inf', '-inf', 'infinity', '-infinity') THEN NULL ELSE ask_price1 END AS ap1,
            bid_size1 AS bs1, ask_size1 AS as1
     FROM distinct_rows
 ),
