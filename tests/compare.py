@@ -22,6 +22,9 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _close(a, b, rel: float, abs_tol: float) -> bool:
+    if hasattr(a, "__len__") and not isinstance(a, str):
+        return (hasattr(b, "__len__") and len(a) == len(b)
+                and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b)))
     a_missing = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NA
     b_missing = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NA
     if a_missing or b_missing:
@@ -35,8 +38,8 @@ def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, keys: list[str],
                         rel: float = 1e-9, abs_tol: float = 1e-12) -> None:
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
-    g = got.sort_values(keys).reset_index(drop=True).astype(object)
-    w = want.sort_values(keys).reset_index(drop=True).astype(object)
+    g = got.sort_values(keys, na_position="first").reset_index(drop=True).astype(object)
+    w = want.sort_values(keys, na_position="first").reset_index(drop=True).astype(object)
     bad = []
     for c in got.columns:
         for i, (a, b) in enumerate(zip(g[c], w[c])):

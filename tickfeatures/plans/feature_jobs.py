@@ -150,24 +150,24 @@ def restrict_ticks_to_target_stocks(spark: SparkSession, data_dir: str) -> DataF
     return t.raw("book_train").join(stocks, "stock_id", "left_semi")
 
 
-def _training_keyed(t: MarketTables) -> DataFrame:
+def training_keyed(t: MarketTables) -> DataFrame:
     keys = tables.labelled_rows(t.train_targets)
     return tables.keyed_features(keys, t.book_train, t.trade_train)
 
 
 def time_context_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per time id: mean, std and skew across stocks of eight volatility features."""
-    return context_stats(_training_keyed(MarketTables(spark, data_dir)), "time_id")
+    return context_stats(training_keyed(MarketTables(spark, data_dir)), "time_id")
 
 
 def stock_context_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stock: mean, std and skew across time of eight volatility features."""
-    return context_stats(_training_keyed(MarketTables(spark, data_dir)), "stock_id")
+    return context_stats(training_keyed(MarketTables(spark, data_dir)), "stock_id")
 
 
 def context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete 176-feature training table: keys, target, bucket and context features."""
-    keyed = _training_keyed(MarketTables(spark, data_dir)).persist()
+    keyed = training_keyed(MarketTables(spark, data_dir)).persist()
     ctx = tables.context_table(keyed)
     return ctx.select(*tables.KEY_COLUMNS, "target", *tables.CONTEXT_FEATURES)
 
@@ -183,14 +183,14 @@ def cluster_means_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     stock cluster, one column per (feature, cluster)."""
     t = MarketTables(spark, data_dir)
     clusters, values = _clusters(t)
-    return cluster_means(_training_keyed(t), clusters, values, CLUSTER_COLUMNS)
+    return cluster_means(training_keyed(t), clusters, values, CLUSTER_COLUMNS)
 
 
 def cluster_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with their cluster and every cluster's per-time means."""
     t = MarketTables(spark, data_dir)
     clusters, values = _clusters(t)
-    keyed = _training_keyed(t).persist()
+    keyed = training_keyed(t).persist()
     return with_clusters(keyed, clusters, values, CLUSTER_COLUMNS)
 
 
@@ -205,7 +205,7 @@ def stock_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys, target and the 104 tree features of every labelled bucket."""
     t = MarketTables(spark, data_dir)
-    return tables.tree_table(_training_keyed(t).persist(), stock_vocabulary(t.book_train))
+    return tables.tree_table(training_keyed(t).persist(), stock_vocabulary(t.book_train))
 
 
 def scoring_keyed(t: MarketTables) -> DataFrame:
