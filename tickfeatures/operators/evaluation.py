@@ -75,3 +75,32 @@ def blend(df: DataFrame, weights: dict[str, float], out: str = "target") -> Data
         term = F.lit(w) * F.col(c)
         total = term if total is None else total + term
     return df.withColumn(out, total)
+
+
+def join_members(members: dict[str, DataFrame], key: str = "row_id", value: str = "prediction") -> DataFrame:
+    """One row per key with one column per member, matched by key (never by position).
+
+    Each member is a ``(key, value)`` frame; a key missing from a member gives NULL
+    in that member's column.
+    """
+    joined = None
+    for name, frame in members.items():
+        part = frame.select(key, F.col(value).alias(name))
+        joined = part if joined is None else joined.join(part, key, "full_outer")
+    return joined
+
+
+def blend_members(members: dict[str, DataFrame], weights: dict[str, float] | None = None,
+                  key: str = "row_id", value: str = "prediction") -> DataFrame:
+    """``(key, target)`` with target the weighted sum of the members' predictions;
+    NULL when any member is NULL."""
+    weights = BLEND_WEIGHTS if weights is None else weights
+    joined = join_members({m: members[m] for m in weights}, key, value)
+    return blend(joined, weights, "target").select(key, "target")
+
+
+def average_members(folds: list[DataFrame], key: str = "row_id", value: str = "prediction") -> DataFrame:
+    """``(key, prediction)``: mean of the fold models' predictions per key."""
+    names = [f"fold_{i}" for i in range(len(folds))]
+    joined = join_members(dict(zip(names, folds)), key, value)
+    return average_columns(joined, names, value).select(key, value)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from tickfeatures import BUCKET_KEYS
 from tickfeatures.functions.columns import BUCKET_SECONDS
@@ -57,6 +58,21 @@ def book_features(book: DataFrame, tails=DEFAULT_TAILS, within_bucket: bool = Fa
     return agg.select(*BUCKET_KEYS, *feature_names(BOOK, tails))
 
 
+def trade_features_from_aggregates(agg: DataFrame, tails=DEFAULT_TAILS, kind: TickKind = TRADE) -> DataFrame:
+    """The trade feature columns from per-bucket aggregates with change columns."""
+    cols: list[Column] = []
+    for name in kind.feature_names():
+        cols.append(F.coalesce(F.col(name), F.lit(0)).cast(agg.schema[name].dataType).alias(name))
+    cols += [F.col(c) for c in change_names(kind)]
+    for length in tails:
+        p = tail_prefix(kind.prefix, length)
+        has_rows = F.col(f"_tail_{BUCKET_SECONDS - length}_rows") > 0
+        for name in kind.feature_names(p):
+            filled = F.coalesce(F.col(name), F.lit(0)).cast(agg.schema[name].dataType)
+            cols.append(F.when(has_rows, filled).alias(name))
+    return agg.select(*BUCKET_KEYS, *cols)
+
+
 def trade_features(trades: DataFrame, tails=DEFAULT_TAILS, within_bucket: bool = False,
                    kind: TickKind = TRADE) -> DataFrame:
     """The trade features of every bucket with at least one trade.
@@ -65,19 +81,16 @@ def trade_features(trades: DataFrame, tails=DEFAULT_TAILS, within_bucket: bool =
     trailing-window statistics are zero-filled where the window has trades and all
     NULL, count included, where it has none.  Change columns are never filled.
     """
-    agg = _aggregated(trades, kind, tails, within_bucket)
-    cols: list[Column] = []
-    for name in kind.feature_names():
-        cols.append(F.coalesce(F.col(name), F.lit(0)).alias(name))
-    cols += [F.col(c) for c in change_names(kind)]
-    for length in tails:
-        p = tail_prefix(kind.prefix, length)
-        has_rows = F.col(f"_tail_{BUCKET_SECONDS - length}_rows") > 0
-        for name in kind.feature_names(p):
-            cols.append(F.when(has_rows, F.coalesce(F.col(name), F.lit(0))).alias(name))
-    out = agg.select(*BUCKET_KEYS, *cols)
-    # Keep declared types: coalesce with an int literal must not widen or narrow.
-    return out.select(*BUCKET_KEYS, *[F.col(c).cast(agg.schema[c].dataType).alias(c) for c in out.columns[2:]])
+    return trade_features_from_aggregates(_aggregated(trades, kind, tails, within_bucket), tails, kind)
+
+
+def trade_feature_schema() -> StructType:
+    """Schema of ``trade_features`` (keys and the 46 columns)."""
+    integral = {f"{p}_{s}_{stat}" for p in ("trade", "trade_last_300") for s in TRADE.integral
+                for stat in ("sum", "abs_sum", "max_sub_min")} | {"trade_time_id_count",
+                                                                   "trade_last_300_time_id_count"}
+    return StructType([StructField("stock_id", LongType()), StructField("time_id", IntegerType())]
+                      + [StructField(n, LongType() if n in integral else DoubleType()) for n in TRADE_FEATURES])
 
 
 def bucket_features(book: DataFrame, trades: DataFrame, tails=DEFAULT_TAILS,

@@ -98,3 +98,21 @@ def dense_input(keyed: DataFrame, vocabulary: DataFrame, with_target: bool = Tru
     ctx = zero_filled(context_table(filled), CONTEXT_FEATURES)
     leading = list(KEY_COLUMNS) + (["target"] if with_target else [])
     return index_stocks(ctx, vocabulary).select(*leading, "stock_id_idx", *DENSE_FEATURES)
+
+
+def fit_dense_scalers(train_input: DataFrame, n_quantiles: int = 2000) -> tuple[DataFrame, DataFrame]:
+    """Fits the quantile-normal scaler on the unscaled training input, then the
+    min-max scaler on its normal-shaped output.  Returns both states."""
+    from tickfeatures.operators.scaling import fit_minmax, fit_quantiles, quantile_transform
+
+    quantiles = fit_quantiles(train_input, DENSE_FEATURES, n_quantiles)
+    normal = quantile_transform(train_input, quantiles, DENSE_FEATURES, "normal")
+    return quantiles, fit_minmax(normal, DENSE_FEATURES)
+
+
+def scale_dense(df: DataFrame, quantiles: DataFrame, minmax: DataFrame) -> DataFrame:
+    """Applies fitted dense scalers: quantile-normal, then min-max to [-1, 1]."""
+    from tickfeatures.operators.scaling import minmax_transform, quantile_transform
+
+    normal = quantile_transform(df, quantiles, DENSE_FEATURES, "normal")
+    return minmax_transform(normal, minmax, DENSE_FEATURES)

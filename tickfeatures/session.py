@@ -66,3 +66,53 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def job_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """A folder for one job's written output under the shared folder."""
     return os.path.join(shared_dir(spark), "tickfeatures", name, run_id or uuid.uuid4().hex[:12])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers by adding it as a zip archive
+    to the session (``addPyFile``), once per application.  Needed by the steps that
+    run Python inside tasks (Arrow batches); skipped when the package is already
+    installed on the workers."""
+    import importlib.util
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED or sc.getConf().get("spark.tickfeatures.installed", "false") == "true":
+        return
+    package_dir = os.path.dirname(importlib.util.find_spec("tickfeatures").origin)
+    staging = tempfile.mkdtemp(prefix="tickfeatures-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "tickfeatures"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="tickfeatures")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stable_job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A job folder that is the same on every run over the same input folder, so a
+    rerun finds the state and progress of the previous run."""
+    import hashlib
+
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return job_dir(spark, name, digest)
