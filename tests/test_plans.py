@@ -14,10 +14,10 @@ def test_wap1_rv_reads_only_level_one_columns(spark, sf001):
     assert "bid_price2" not in scan and "ask_size2" not in scan
 
 
-def test_ticks_are_shuffled_once_by_bucket_and_second(spark, sf001):
+def test_ticks_are_shuffled_once_by_bucket_and_chunk(spark, sf001):
     plan = _plan(feature_jobs.book_features(spark, sf001))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    tick_level = [e for e in exchanges if "seconds_in_bucket" in e]
+    tick_level = [e for e in exchanges if "_chunk" in e]
     assert len(tick_level) == 1, exchanges
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 

@@ -3,7 +3,8 @@
 ``bucket_aggregates`` groups the output of ``second_partials`` by bucket and emits,
 in one aggregation, the whole-bucket statistics, the statistics of each trailing
 window and the volatility of each half-bucket segment.  The input is already
-partitioned by bucket, so this adds no shuffle.
+partitioned by bucket, so this adds no shuffle.  Trailing windows and halves select
+whole chunks, which is exact because chunk boundaries fall on their start seconds.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tickfeatures import BUCKET_KEYS
 from tickfeatures.functions.columns import BUCKET_SECONDS
-from tickfeatures.operators.ordered import _p
-from tickfeatures.operators.series import SECONDS, TickKind
+from tickfeatures.operators.ordered import CHUNK, CHUNK_SECONDS, _p
+from tickfeatures.operators.series import TickKind
 
 SEGMENTS = (-1, 0, 1)
 
@@ -92,7 +93,9 @@ def bucket_aggregates(
                         .alias(f"{kind.prefix}_{series}_{stat}"))
     for length in tails:
         start = bucket_seconds - length
-        cond = F.col(SECONDS) >= start
+        if start % CHUNK_SECONDS:
+            raise ValueError(f"trailing windows must start on a multiple of {CHUNK_SECONDS} seconds")
+        cond = F.col(CHUNK) >= start
         rows = F.coalesce(F.sum(F.when(cond, F.col("_rows"))), F.lit(0)).cast("long")
         cols.append(rows.alias(f"_tail_{start}_rows"))
         p = tail_prefix(kind.prefix, length, bucket_seconds)

@@ -5,16 +5,19 @@ Returns and gaps compare each tick with the previous tick of its bucket, ordered
 send a hot bucket (a liquid stock can hold a large share of all ticks) to a single
 task, so the ordered work is split in two levels:
 
-1. ticks are hash-partitioned by ``(stock_id, time_id, seconds_in_bucket)`` and a
-   window ordered by ``seq`` computes every difference *inside* a second and drops
-   repeated ``seq`` rows (copies are adjacent in that order);
-2. a per-second summary (row count, partial moments, first and last level of every
+1. ticks are hash-partitioned by bucket and ``CHUNK_SECONDS``-wide chunk of
+   ``seconds_in_bucket``, and a window ordered by ``(seconds_in_bucket, seq)``
+   computes every difference *inside* a chunk and drops repeated ``seq`` rows
+   (copies are adjacent in that order);
+2. a per-chunk summary (row count, partial moments, first and last level of every
    differenced series) is aggregated without a further shuffle, and a window over
-   the bucket's *seconds* -- at most one row per distinct second -- supplies the
-   difference of each second's first tick against the last tick of the previous
-   second.  That boundary value is folded into the second's partial moments.
+   the bucket's *chunks* -- at most one row per chunk, 60 for a whole bucket --
+   supplies the difference of each chunk's first tick against the last tick of the
+   previous chunk.  That boundary value is folded into the chunk's partial moments.
 
-The big tick shuffle happens once; everything after it moves per-second rows.
+Chunks are aligned with the half-bucket boundary and with every trailing-window
+start, so half and tail statistics combine whole chunks.  The big tick shuffle
+happens once; everything after it moves per-chunk rows.
 """
 
 from __future__ import annotations
@@ -29,8 +32,18 @@ from tickfeatures.operators.series import SECONDS, SEQ, TickKind
 # Partial columns per series: n (non-NULL count), s (sum), m2 (sum of squared
 # deviations from the second's mean), mn/mx (extremes), a (sum of |x|), q (sum of x^2),
 # c (a per-bucket shift that keeps the variance combination numerically stable).
+# All are plain sums, counts and extremes, so the aggregation stays code-generated.
 PARTIALS = ("n", "s", "m2", "mn", "mx", "a", "q")
 
+# Width of the second ranges that split a bucket; divides 300 and every tail start.
+CHUNK_SECONDS = 10
+CHUNK = "_chunk"
+
+
+def chunk_of(seconds: str = SECONDS, width: int = CHUNK_SECONDS) -> Column:
+    """Start second of the chunk holding ``seconds`` (floor to a multiple of width)."""
+    return (F.floor(F.col(seconds) / F.lit(width)) * F.lit(width)).cast("int")
+
 
 def _p(series: str, part: str) -> str:
     return f"{series}__{part}"
@@ -44,9 +57,10 @@ def ordered_ticks(ticks: DataFrame, kind: TickKind, keys=BUCKET_KEYS) -> DataFra
     """
     keys = list(keys)
     levels = kind.differenced()
-    w = Window.partitionBy(*keys, SECONDS).orderBy(SEQ)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(SECONDS, SEQ)
     base = ticks.select(
-        *keys, SECONDS, SEQ, *kind.raw_columns, *[e.alias(f"_lv_{n}") for n, e in levels.items()]
+        *keys, chunk_of().alias(CHUNK), SECONDS, SEQ, *kind.raw_columns,
+        *[e.alias(f"_lv_{n}") for n, e in levels.items()]
     )
     lagged = base.select(
         "*",
@@ -57,6 +71,7 @@ def ordered_ticks(ticks: DataFrame, kind: TickKind, keys=BUCKET_KEYS) -> DataFra
     rows = kind.row_series()
     return kept.select(
         *keys,
+        CHUNK,
         SECONDS,
         SEQ,
         *[c for c in kind.raw_columns if c not in rows],
@@ -93,11 +108,12 @@ def _needed_partials(kind: TickKind, spec) -> dict[str, set[str]]:
 
 
 def second_partials(ticks: DataFrame, kind: TickKind, spec=None, keys=BUCKET_KEYS) -> DataFrame:
-    """One row per (bucket, second) with partial moments of every series.
+    """One row per (bucket, chunk of seconds) with partial moments of every series.
 
     The partials of differenced series include the boundary difference against the
-    previous second of the bucket, so combining the rows of a bucket (or of any set
-    of its seconds) gives exact bucket statistics.  Columns: keys, ``seconds_in_bucket``,
+    previous chunk of the bucket, so combining the rows of a bucket (or of any set
+    of its chunks) gives exact bucket statistics.  Columns: keys, ``_chunk`` (the
+    chunk's first second),
     ``segment``, ``_rows`` and ``{series}__{n,s,m2,mn,mx,a,q,c}`` as needed, plus
     ``_b_{series}`` (the boundary difference) for differenced series.
     """
@@ -106,6 +122,15 @@ def second_partials(ticks: DataFrame, kind: TickKind, spec=None, keys=BUCKET_KEY
     need = _needed_partials(kind, spec)
     levels = list(kind.differenced_names)
     ordered = ordered_ticks(ticks, kind, keys)
+    # Squared deviations inside a second are summed around the second's first value,
+    # a constant of the group that keeps the sums small (no cancellation) and lets the
+    # aggregation use plain sums.  The running first() shares the tick window's
+    # partitioning and order, so it adds no shuffle or sort.
+    shifted = [s for s, parts in need.items() if "m2" in parts and s not in levels]
+    if shifted:
+        w_second = Window.partitionBy(*keys, CHUNK).orderBy(SECONDS, SEQ)
+        ordered = ordered.select("*", *[F.first(s, ignorenulls=True).over(w_second).alias(f"_x0_{s}")
+                                        for s in shifted])
 
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for series, parts in need.items():
@@ -115,7 +140,10 @@ def second_partials(ticks: DataFrame, kind: TickKind, spec=None, keys=BUCKET_KEY
         if "s" in parts:
             aggs.append(F.sum(x).alias(_p(series, "s")))
         if "m2" in parts:
-            aggs.append((F.var_pop(x) * F.count(x)).alias(_p(series, "m2")))
+            # Returns and gaps centre near zero and need no shift.
+            d = (x - F.col(f"_x0_{series}")).cast("double") if series in shifted else x.cast("double")
+            m2 = F.sum(d * d) - F.try_divide(F.pow(F.sum(d), 2), F.count(x))
+            aggs.append(F.greatest(m2, F.lit(0.0)).alias(_p(series, "m2")))
         if "mn" in parts:
             aggs.append(F.min(x).alias(_p(series, "mn")))
             aggs.append(F.max(x).alias(_p(series, "mx")))
@@ -123,26 +151,27 @@ def second_partials(ticks: DataFrame, kind: TickKind, spec=None, keys=BUCKET_KEY
             aggs.append(F.sum(F.abs(x)).alias(_p(series, "a")))
         if "q" in parts:
             aggs.append(F.sum(x * x).alias(_p(series, "q")))
+    position = F.struct(SECONDS, SEQ)
     for n in levels:
-        aggs.append(F.min_by(f"_lv_{n}", SEQ).alias(f"_first_{n}"))
-        aggs.append(F.max_by(f"_lv_{n}", SEQ).alias(f"_last_{n}"))
-    per_second = ordered.groupBy(*keys, SECONDS).agg(*aggs)
+        aggs.append(F.min_by(f"_lv_{n}", position).alias(f"_first_{n}"))
+        aggs.append(F.max_by(f"_lv_{n}", position).alias(f"_last_{n}"))
+    per_second = ordered.groupBy(*keys, CHUNK).agg(*aggs)
 
-    # Boundary differences and the per-bucket shift, over at most one row per second.
-    w = Window.partitionBy(*keys).orderBy(SECONDS)
+    # Boundary differences and the per-bucket shift, over at most one row per chunk.
+    w = Window.partitionBy(*keys).orderBy(CHUNK)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    extra: list[Column] = [segment(SECONDS).alias("segment")]
+    extra: list[Column] = [segment(CHUNK).alias("segment")]
     for n in levels:
         extra.append((F.col(f"_first_{n}") - F.lag(f"_last_{n}").over(w)).alias(f"_b_{n}"))
     for series, parts in need.items():
         if "m2" in parts and series not in levels:
             mean = F.try_divide(F.col(_p(series, "s")), F.col(_p(series, "n")))
             extra.append(F.first(mean, ignorenulls=True).over(whole).alias(_p(series, "c")))
-    stitched = per_second.select(*keys, SECONDS, "_rows", *[c for c in per_second.columns
-                                                            if c.startswith(tuple(f"{s}__" for s in need))],
+    stitched = per_second.select(*keys, CHUNK, "_rows", *[c for c in per_second.columns
+                                                          if c.startswith(tuple(f"{s}__" for s in need))],
                                  *extra)
 
-    return stitched.select(*keys, SECONDS, "segment", "_rows",
+    return stitched.select(*keys, CHUNK, "segment", "_rows",
                            *[F.col(f"_b_{n}") for n in levels],
                            *_folded(need, levels, kind))
 
@@ -202,9 +231,9 @@ def tick_series(ticks: DataFrame, kind: TickKind, keys=BUCKET_KEYS) -> DataFrame
     levels = list(kind.differenced_names)
     ordered = ordered_ticks(ticks, kind, keys)
     boundaries = second_partials(ticks, kind, spec=(), keys=keys).select(
-        *keys, SECONDS, *[f"_b_{n}" for n in levels]
+        *keys, CHUNK, *[f"_b_{n}" for n in levels]
     )
-    joined = ordered.join(boundaries, [*keys, SECONDS], "left")
+    joined = ordered.join(boundaries, [*keys, CHUNK], "left")
     rows = kind.row_series()
     return joined.select(
         *keys,
