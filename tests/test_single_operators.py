@@ -94,3 +94,20 @@ def test_cv_summary_averages_folds_unweighted(spark):
     assert rows[1]["rmspe"] == pytest.approx(0.5)
     assert rows[None]["rmspe"] == pytest.approx((math.sqrt(0.005) + 0.5) / 2)
     assert rows[None]["n"] == 3
+
+
+def test_rmspe_evaluator_skips_zero_targets(spark):
+    from tickfeatures.operators.evaluation import RmspeEvaluator
+
+    df = spark.createDataFrame([(1.0, 1.1), (2.0, 1.6), (4.0, 4.0), (0.0, 3.0)], "target double, prediction double")
+    assert RmspeEvaluator().evaluate(df) == pytest.approx(0.12909944, abs=1e-8)
+
+
+def test_csv_labels_read_with_declared_types(spark, tmp_path):
+    from tickfeatures.sources.tables import read_csv_table
+
+    path = tmp_path / "labels.csv"
+    path.write_text("stock_id,time_id,target\n0,5,0.004\n1,5,NaN\n")
+    rows = read_csv_table(spark, str(path), "train_targets").collect()
+    assert rows[0]["stock_id"] == 0 and rows[0]["target"] == pytest.approx(0.004)
+    assert rows[1]["target"] is None

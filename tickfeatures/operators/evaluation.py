@@ -6,6 +6,7 @@ partitioning or reruns (unlike ``rand()`` or ``randomSplit``).
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,3 +105,22 @@ def average_members(folds: list[DataFrame], key: str = "row_id", value: str = "p
     names = [f"fold_{i}" for i in range(len(folds))]
     joined = join_members(dict(zip(names, folds)), key, value)
     return average_columns(joined, names, value).select(key, value)
+
+
+
+class RmspeEvaluator(Evaluator):
+    """RMSPE as a ``pyspark.ml`` evaluator (smaller is better).  Rows with a zero or
+    missing label are left out; a weighted regression evaluator with weights 1/y^2
+    would divide by the weight sum and is not RMSPE."""
+
+    def __init__(self, labelCol: str = "target", predictionCol: str = "prediction"):
+        super().__init__()
+        self.labelCol = labelCol
+        self.predictionCol = predictionCol
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        ok = dataset.where(usable(self.labelCol))
+        return ok.agg(rmspe(self.labelCol, self.predictionCol)).first()[0]
+
+    def isLargerBetter(self) -> bool:
+        return False

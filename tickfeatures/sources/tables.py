@@ -55,3 +55,11 @@ class MarketTables:
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A label or request file stored as CSV with a header, under the declared schema of
+    ``name`` (``train_targets`` or ``test_requests``), with NaN targets read as NULL."""
+    df = spark.read.schema(SCHEMAS[name]).option("header", True).csv(path)
+    fix = PRICE_COLUMNS.get(name, ())
+    return df.select(*[finite(c).alias(c) if c in fix else F.col(c) for c in df.columns])
