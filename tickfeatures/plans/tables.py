@@ -116,3 +116,14 @@ def scale_dense(df: DataFrame, quantiles: DataFrame, minmax: DataFrame) -> DataF
 
     normal = quantile_transform(df, quantiles, DENSE_FEATURES, "normal")
     return minmax_transform(normal, minmax, DENSE_FEATURES)
+
+
+def fit_scale_dense(train_input: DataFrame, n_quantiles: int = 2000) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fits both dense scalers and returns ``(scaled, quantiles, minmax)``; the
+    normal-shaped table is kept once for both the min-max fit and the output."""
+    from tickfeatures.operators.scaling import fit_minmax, fit_quantiles, minmax_transform, quantile_transform
+
+    quantiles = fit_quantiles(train_input, DENSE_FEATURES, n_quantiles)
+    normal = quantile_transform(train_input, quantiles, DENSE_FEATURES, "normal").persist()
+    minmax = fit_minmax(normal, DENSE_FEATURES)
+    return minmax_transform(normal, minmax, DENSE_FEATURES), quantiles, minmax
