@@ -41,7 +41,7 @@ def naive_rv_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     stocks = requests.select("stock_id").distinct()
     rv = feats.wap1_rv(t.book("test").join(stocks, "stock_id", "left_semi"))
     forecast = requests.join(rv, K, "left").select("row_id", F.col("rv").alias("target"))
-    return write_forecasts(forecast, job_dir(spark, "naive_rv_submission"), single_file=True)
+    return write_forecasts(forecast, job_dir(spark, "naive_rv_submission"))
 
 
 def stock_liquidity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
