@@ -20,44 +20,49 @@ from tickfeatures.operators.series import TickKind
 SEGMENTS = (-1, 0, 1)
 
 
-def _stat(kind: TickKind, series: str, stat: str, cond: Column | None) -> Column:
-    def m(e: Column) -> Column:
-        return e if cond is None else F.when(cond, e)
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _stat_sql(kind: TickKind, series: str, stat: str, cond: str | None) -> str:
+    """SQL text of one statistic over the per-chunk partials (optionally under ``cond``).
+
+    Built as text so that each output column costs one expression parse instead of
+    many driver-to-JVM calls while the plan is assembled.
+    """
+    def m(e: str) -> str:
+        return e if cond is None else f"CASE WHEN {cond} THEN {e} END"
 
-    integral = series in kind.integral
     if stat == "count":
-        return F.sum(m(F.col("_rows")))
-    n, s = F.col(_p(series, "n")), F.col(_p(series, "s"))
+        return f"sum({m('_rows')})"
+    n, s = _q(_p(series, "n")), _q(_p(series, "s"))
     if stat == "sum":
-        return F.sum(m(s))
+        return f"sum({m(s)})"
     if stat == "mean":
-        return F.try_divide(F.sum(m(s)), F.sum(m(n))).cast("double")
+        return f"CAST(try_divide(sum({m(s)}), sum({m(n)})) AS DOUBLE)"
     if stat == "std":
-        c = F.col(_p(series, "c"))
-        sd = s.cast("double")
-        m2 = F.col(_p(series, "m2"))
+        c, m2 = _q(_p(series, "c")), _q(_p(series, "m2"))
+        sd = f"CAST({s} AS DOUBLE)"
         # Sum of squared deviations from the constant c, exact by parts:
         # sum_i [m2_i + n_i (mean_i - c)^2] = sum_x (x - c)^2.
-        shifted = m2 + F.when(n > 0, n * F.pow(sd / n - c, 2)).otherwise(F.lit(0.0))
-        total_n = F.sum(m(n))
-        mean = F.try_divide(F.sum(m(sd)), total_n)
-        m2_total = F.sum(m(shifted)) - total_n * F.pow(mean - F.max(m(c)), 2)
-        return F.when(total_n >= 2, F.sqrt(F.greatest(m2_total, F.lit(0.0)) / (total_n - 1)))
+        shifted = f"({m2} + CASE WHEN {n} > 0 THEN {n} * power({sd} / {n} - {c}, 2) ELSE 0.0 END)"
+        total_n = f"sum({m(n)})"
+        mean = f"try_divide(sum({m(sd)}), {total_n})"
+        m2_total = f"sum({m(shifted)}) - {total_n} * power({mean} - max({m(c)}), 2)"
+        return f"CASE WHEN {total_n} >= 2 THEN sqrt(greatest({m2_total}, 0.0) / ({total_n} - 1)) END"
     if stat == "max_sub_min":
-        return F.max(m(F.col(_p(series, "mx")))) - F.min(m(F.col(_p(series, "mn"))))
+        return f"max({m(_q(_p(series, 'mx')))}) - min({m(_q(_p(series, 'mn')))})"
     if stat == "abs_sum":
-        return F.sum(m(F.col(_p(series, "a"))))
+        return f"sum({m(_q(_p(series, 'a')))})"
     if stat == "rv":
-        return F.sqrt(F.sum(m(F.col(_p(series, "q")))))
+        return f"sqrt(sum({m(_q(_p(series, 'q')))}))"
     raise ValueError(f"unknown statistic {stat!r} for {series!r}")
 
 
-def _typed(kind: TickKind, series: str, stat: str, e: Column) -> Column:
-    if stat == "count":
-        return e.cast("long")
-    if series in kind.integral and stat in ("sum", "abs_sum", "max_sub_min"):
-        return e.cast("long")
-    return e.cast("double")
+def _typed(kind: TickKind, series: str, stat: str, e: str) -> str:
+    if stat == "count" or (series in kind.integral and stat in ("sum", "abs_sum", "max_sub_min")):
+        return f"CAST({e} AS BIGINT)"
+    return f"CAST({e} AS DOUBLE)"
 
 
 def tail_prefix(prefix: str, last_seconds: int, bucket_seconds: int = BUCKET_SECONDS) -> str:
@@ -89,26 +94,27 @@ def bucket_aggregates(
     cols: list[Column] = []
     for series, stats in spec:
         for stat in stats:
-            cols.append(_typed(kind, series, stat, _stat(kind, series, stat, None))
+            cols.append(F.expr(_typed(kind, series, stat, _stat_sql(kind, series, stat, None)))
                         .alias(f"{kind.prefix}_{series}_{stat}"))
     for length in tails:
         start = bucket_seconds - length
         if start % CHUNK_SECONDS:
             raise ValueError(f"trailing windows must start on a multiple of {CHUNK_SECONDS} seconds")
-        cond = F.col(CHUNK) >= start
-        rows = F.coalesce(F.sum(F.when(cond, F.col("_rows"))), F.lit(0)).cast("long")
-        cols.append(rows.alias(f"_tail_{start}_rows"))
+        cond = f"{CHUNK} >= {start}"
+        rows = f"CAST(coalesce(sum(CASE WHEN {cond} THEN _rows END), 0) AS BIGINT)"
+        cols.append(F.expr(rows).alias(f"_tail_{start}_rows"))
         p = tail_prefix(kind.prefix, length, bucket_seconds)
         for series, stats in spec:
             for stat in stats:
-                e = _typed(kind, series, stat, _stat(kind, series, stat, cond))
-                cols.append(F.when(rows > 0, e).alias(f"{p}_{series}_{stat}"))
+                e = _typed(kind, series, stat, _stat_sql(kind, series, stat, cond))
+                cols.append(F.expr(f"CASE WHEN {rows} > 0 THEN {e} END").alias(f"{p}_{series}_{stat}"))
     for k in SEGMENTS if segment_series else ():
-        cond = F.col("segment") == k
-        cols.append(F.coalesce(F.sum(F.when(cond, F.col("_rows"))), F.lit(0)).cast("long")
+        cond = f"segment = {k}"
+        cols.append(F.expr(f"CAST(coalesce(sum(CASE WHEN {cond} THEN _rows END), 0) AS BIGINT)")
                     .alias(f"_seg_{k}_rows"))
         for series in segment_series:
-            cols.append(F.sqrt(F.sum(F.when(cond, F.col(_p(series, "q"))))).alias(f"_seg_{k}_{series}_rv"))
+            cols.append(F.expr(f"sqrt(sum(CASE WHEN {cond} THEN {_q(_p(series, 'q'))} END))")
+                        .alias(f"_seg_{k}_{series}_rv"))
     return partials.groupBy(*keys).agg(*cols)
 
 
