@@ -52,3 +52,16 @@ def test_replaying_a_batch_changes_nothing(spark, sf001):
     got = store.wap1_rv().toPandas()
     want = feats.wap1_rv(read_table(spark, sf001, "book_train")).toPandas()
     assert_frames_match(got, want, ["stock_id", "time_id"], rel=1e-9, abs_tol=1e-12)
+
+
+def test_streamed_features_equal_batch_features(spark, sf001):
+    from tickfeatures.sources.tables import table_path
+    from tickfeatures.streaming.jobs import maintain_bucket_features
+
+    scratch = tempfile.mkdtemp(prefix="tickfeatures-stream-features-")
+    store = maintain_bucket_features(spark, table_path(sf001, "book_train"), table_path(sf001, "trade_train"),
+                                     scratch)
+    got = store.bucket_features().toPandas()
+    want = feats.bucket_features(read_table(spark, sf001, "book_train"),
+                                 read_table(spark, sf001, "trade_train")).toPandas()
+    assert_frames_match(got, want[got.columns], ["stock_id", "time_id"], rel=1e-9, abs_tol=1e-12)
