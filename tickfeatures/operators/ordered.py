@@ -132,29 +132,30 @@ def second_partials(ticks: DataFrame, kind: TickKind, spec=None, keys=BUCKET_KEY
         ordered = ordered.select("*", *[F.first(s, ignorenulls=True).over(w_second).alias(f"_x0_{s}")
                                         for s in shifted])
 
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
+    # Aggregates are written as SQL text: one expression parse per column instead of
+    # many driver-to-JVM calls while the plan is assembled.
+    aggs: list[Column] = [F.expr("count(1)").alias("_rows")]
     for series, parts in need.items():
-        x = F.col(series)
+        x = f"`{series}`"
         if "n" in parts:
-            aggs.append(F.count(x).alias(_p(series, "n")))
+            aggs.append(F.expr(f"count({x})").alias(_p(series, "n")))
         if "s" in parts:
-            aggs.append(F.sum(x).alias(_p(series, "s")))
+            aggs.append(F.expr(f"sum({x})").alias(_p(series, "s")))
         if "m2" in parts:
             # Returns and gaps centre near zero and need no shift.
-            d = (x - F.col(f"_x0_{series}")).cast("double") if series in shifted else x.cast("double")
-            m2 = F.sum(d * d) - F.try_divide(F.pow(F.sum(d), 2), F.count(x))
-            aggs.append(F.greatest(m2, F.lit(0.0)).alias(_p(series, "m2")))
+            d = f"CAST({x} - `_x0_{series}` AS DOUBLE)" if series in shifted else f"CAST({x} AS DOUBLE)"
+            m2 = f"greatest(sum({d} * {d}) - try_divide(power(sum({d}), 2), count({x})), CAST(0 AS DOUBLE))"
+            aggs.append(F.expr(m2).alias(_p(series, "m2")))
         if "mn" in parts:
-            aggs.append(F.min(x).alias(_p(series, "mn")))
-            aggs.append(F.max(x).alias(_p(series, "mx")))
+            aggs.append(F.expr(f"min({x})").alias(_p(series, "mn")))
+            aggs.append(F.expr(f"max({x})").alias(_p(series, "mx")))
         if "a" in parts:
-            aggs.append(F.sum(F.abs(x)).alias(_p(series, "a")))
+            aggs.append(F.expr(f"sum(abs({x}))").alias(_p(series, "a")))
         if "q" in parts:
-            aggs.append(F.sum(x * x).alias(_p(series, "q")))
-    position = F.struct(SECONDS, SEQ)
+            aggs.append(F.expr(f"sum({x} * {x})").alias(_p(series, "q")))
     for n in levels:
-        aggs.append(F.min_by(f"_lv_{n}", position).alias(f"_first_{n}"))
-        aggs.append(F.max_by(f"_lv_{n}", position).alias(f"_last_{n}"))
+        aggs.append(F.expr(f"min_by(`_lv_{n}`, struct({SECONDS}, {SEQ}))").alias(f"_first_{n}"))
+        aggs.append(F.expr(f"max_by(`_lv_{n}`, struct({SECONDS}, {SEQ}))").alias(f"_last_{n}"))
     per_second = ordered.groupBy(*keys, CHUNK).agg(*aggs)
 
     # Boundary differences and the per-bucket shift, over at most one row per chunk.
@@ -177,47 +178,50 @@ def second_partials(ticks: DataFrame, kind: TickKind, spec=None, keys=BUCKET_KEY
 
 
 def _folded(need: dict[str, set[str]], levels: list[str], kind: TickKind) -> list[Column]:
+    """Partial columns with each chunk's boundary difference folded in (SQL text)."""
     out: list[Column] = []
+
+    def col(series: str, part: str) -> str:
+        return f"`{_p(series, part)}`"
+
     for series, parts in need.items():
-        zero = F.lit(0) if series in kind.integral else F.lit(0.0)
-        n, s, m2 = (F.col(_p(series, k)) for k in ("n", "s", "m2")) if "m2" in parts else (None, None, None)
+        zero = "CAST(0 AS BIGINT)" if series in kind.integral else "CAST(0 AS DOUBLE)"
+        exprs: dict[str, str] = {}
         if series in levels:
-            b = F.col(f"_b_{series}")
-            has_b = b.isNotNull()
+            b = f"`_b_{series}`"
+            n, s_ = col(series, "n"), col(series, "s")
             if "n" in parts:
-                n0 = F.col(_p(series, "n"))
-                out.append((n0 + F.when(has_b, 1).otherwise(0)).alias(_p(series, "n")))
+                exprs["n"] = f"{n} + CASE WHEN {b} IS NOT NULL THEN 1 ELSE 0 END"
             if "s" in parts:
-                out.append((F.coalesce(F.col(_p(series, "s")), zero) + F.coalesce(b, zero)).alias(_p(series, "s")))
+                exprs["s"] = f"coalesce({s_}, {zero}) + coalesce({b}, {zero})"
             if "m2" in parts:
-                mean = F.try_divide(s, n)
-                add = F.when(has_b & (n > 0), F.pow(b - mean, 2) * n / (n + 1)).otherwise(0.0)
-                out.append((F.coalesce(m2, F.lit(0.0)) + add).alias(_p(series, "m2")))
-                out.append(F.lit(0.0).alias(_p(series, "c")))
+                add = (f"CASE WHEN {b} IS NOT NULL AND {n} > 0 "
+                       f"THEN power({b} - try_divide({s_}, {n}), 2) * {n} / ({n} + 1) ELSE CAST(0 AS DOUBLE) END")
+                exprs["m2"] = f"coalesce({col(series, 'm2')}, CAST(0 AS DOUBLE)) + {add}"
+                exprs["c"] = "CAST(0 AS DOUBLE)"
             if "mn" in parts:
-                out.append(F.least(F.col(_p(series, "mn")), b).alias(_p(series, "mn")))
-                out.append(F.greatest(F.col(_p(series, "mx")), b).alias(_p(series, "mx")))
+                exprs["mn"] = f"least({col(series, 'mn')}, {b})"
+                exprs["mx"] = f"greatest({col(series, 'mx')}, {b})"
             if "a" in parts:
-                out.append((F.coalesce(F.col(_p(series, "a")), zero) + F.coalesce(F.abs(b), zero))
-                           .alias(_p(series, "a")))
+                exprs["a"] = f"coalesce({col(series, 'a')}, {zero}) + coalesce(abs({b}), {zero})"
             if "q" in parts:
-                out.append((F.coalesce(F.col(_p(series, "q")), zero) + F.coalesce(b * b, zero))
-                           .alias(_p(series, "q")))
+                exprs["q"] = f"coalesce({col(series, 'q')}, {zero}) + coalesce({b} * {b}, {zero})"
         else:
             if "n" in parts:
-                out.append(F.col(_p(series, "n")))
+                exprs["n"] = col(series, "n")
             if "s" in parts:
-                out.append(F.coalesce(F.col(_p(series, "s")), zero).alias(_p(series, "s")))
+                exprs["s"] = f"coalesce({col(series, 's')}, {zero})"
             if "m2" in parts:
-                out.append(F.coalesce(m2, F.lit(0.0)).alias(_p(series, "m2")))
-                out.append(F.col(_p(series, "c")))
+                exprs["m2"] = f"coalesce({col(series, 'm2')}, CAST(0 AS DOUBLE))"
+                exprs["c"] = col(series, "c")
             if "mn" in parts:
-                out.append(F.col(_p(series, "mn")))
-                out.append(F.col(_p(series, "mx")))
+                exprs["mn"] = col(series, "mn")
+                exprs["mx"] = col(series, "mx")
             if "a" in parts:
-                out.append(F.coalesce(F.col(_p(series, "a")), zero).alias(_p(series, "a")))
+                exprs["a"] = f"coalesce({col(series, 'a')}, {zero})"
             if "q" in parts:
-                out.append(F.coalesce(F.col(_p(series, "q")), zero).alias(_p(series, "q")))
+                exprs["q"] = f"coalesce({col(series, 'q')}, {zero})"
+        out += [F.expr(e).alias(_p(series, part)) for part, e in exprs.items()]
     return out
 
 
