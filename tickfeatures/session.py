@@ -37,8 +37,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tickf
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables: the output setting, else the checkpoint dir."""
-    path = spark.conf.get(OUTPUT_DIR_CONF, None) or _checkpoint_dir(spark)
+    """The shared folder for written tables: the output setting, else the checkpoint
+    dir, else the session's table warehouse."""
+    path = (spark.conf.get(OUTPUT_DIR_CONF, None) or _checkpoint_dir(spark)
+            or spark.conf.get("spark.sql.warehouse.dir", None))
     if not path:
         raise RuntimeError(
             f"set spark.checkpoint.dir or {OUTPUT_DIR_CONF} to a folder every executor can reach"
@@ -63,6 +65,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def checkpoint_ready(spark: SparkSession) -> None:
+    """Makes ``DataFrame.checkpoint`` usable: keeps the session's checkpoint dir, or
+    sets one under the shared folder when none is configured."""
+    if not spark.sparkContext.getCheckpointDir():
+        ensure_checkpoint_dir(spark, os.path.join(shared_dir(spark), "tickfeatures", "checkpoints"))
+
+
 def job_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """A folder for one job's written output under the shared folder."""
     return os.path.join(shared_dir(spark), "tickfeatures", name, run_id or uuid.uuid4().hex[:12])
