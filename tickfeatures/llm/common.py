@@ -34,19 +34,21 @@ def ascii_lower(text: Column) -> Column:
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], size: str, spread: str,
-            how: str = "left") -> DataFrame:
+            how: str = "left", max_broadcast: int = MAX_BROADCAST_ROWS,
+            hot_share: float = HOT_SHARE) -> DataFrame:
     """Joins ``table``, which has each key once, to ``rows`` (``how``: left or inner).
 
     ``table`` should be stored, as it is read more than once; its column ``size`` says
     how many rows hold the key, and is kept.  A small table is broadcast.  Otherwise the
     few keys that hold a large share of the rows are broadcast, and their rows are dealt
-    out by ``spread`` (a column with many values) instead of by the shared key.
+    out by ``spread`` (a column with many values) instead of by the shared key.  For wide
+    tables, lower ``max_broadcast`` and raise ``hot_share``: at most its inverse keys are hot.
     """
     n, total = table.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
-    if n <= MAX_BROADCAST_ROWS:
+    if n <= max_broadcast:
         return rows.join(F.broadcast(table), keys, how)
     values = [c for c in table.columns if c not in keys]
-    is_hot = F.col(size) > total * HOT_SHARE
+    is_hot = F.col(size) > total * hot_share
     hot = table.where(is_hot).select(*keys, F.struct(*values).alias("_hot"))
     rest = table.where(~is_hot).select(*keys, F.lit(0).cast("long").alias("_salt"),
                                        F.struct(*values).alias("_rest"))
