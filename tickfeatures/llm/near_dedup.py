@@ -30,7 +30,7 @@ from tickfeatures.session import ship_package
 KEYS = 12
 ROWS = 4
 # Classes on each side of a comparison block.
-BLOCK = 64
+BLOCK = 256
 SEPARATE = np.uint64(0xD6E8FEB86659FD93)
 _FACTORS = np.random.default_rng(3).integers(0, 1 << 62, 2 * KEYS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MASKS = np.random.default_rng(4).integers(0, 1 << 63, 2 * KEYS * ROWS, dtype=np.uint64)
@@ -195,8 +195,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("class"), "class"))["class"].alias("pivot")).where("n > 1")
     groups = stored(look_up(tables, stored(pivots, "pivots"), ["entry"], "n", "class", "inner").select(
         "pivot", "class").distinct(), "members")
-    candidates = groups.select(F.col("class").alias("doc")).distinct()
-    sets = stored(texts.join(candidates, "doc").dropDuplicates(["doc"]).mapInArrow(
+    candidates = stored(groups.groupBy(F.col("class").alias("doc")).agg(F.count(F.lit(1)).alias("n")), "candidates")
+    found = look_up(texts, candidates, ["doc"], "n", "doc", "inner").select("doc", "text").dropDuplicates(["doc"])
+    sets = stored(found.mapInArrow(
         partial(_sets, size=shingle_words), "class long, shingles binary"), "sets")
 
     # First every class with its group's pivot, then what is still apart in a group.
