@@ -65,3 +65,12 @@ def row_keys(id_col: str, text: Column) -> dict[str, Column]:
     """Two hashes that together name a document, for joining results back to it.  Rows
     equal in id and text share them, and get the same result."""
     return {"_id_hash": F.xxhash64(id_col), "_text_hash": F.xxhash64(text)}
+
+
+def labelled_sample(labels: DataFrame, label_col: str, id_col: str, max_rows: int) -> DataFrame:
+    """``id`` and ``label`` (0.0 or 1.0) of at most about ``max_rows`` rows that have a
+    label, picked by a hash of their ids; an id with several labels has their mean."""
+    rows = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(
+        F.col(id_col).alias("id")).agg(F.avg(F.col(label_col).cast("double")).alias("label"))
+    share = min(1.0, max_rows / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfeatures.llm.common import look_up, read_table, stored
-from tickfeatures.llm.words import _BASE, ascii_lower, mix, text_blocks, word_hashes
+from tickfeatures.llm.words import BASE, ascii_lower, mix, text_blocks, word_hashes
 from tickfeatures.session import ship_package
 
 # Band keys in each of the two collections, and minhashes in each key.  Two documents
@@ -50,7 +50,7 @@ def shingle_sets(block, size: int) -> tuple[np.ndarray, np.ndarray]:
     value = np.zeros(len(text), np.uint64)
     for k in range(size):
         step = np.where(k < length, hashes[np.minimum(at + k, len(hashes) - 1)] if len(hashes) else 0, 0)
-        value = mix(value * SEPARATE + step.astype(np.uint64) + _BASE)
+        value = mix(value * SEPARATE + step.astype(np.uint64) + BASE)
     order = np.lexsort((value, text))
     value, text = value[order], text[order]
     new = np.ones(len(value), bool)
@@ -70,7 +70,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 at = offsets[:-1][full]
                 for k in range(2 * KEYS * ROWS):
                     least = np.minimum.reduceat((values ^ _MASKS[k]) * _FACTORS[k], at)
-                    keys[full, k // ROWS] = mix(keys[full, k // ROWS] * SEPARATE + least + _BASE)
+                    keys[full, k // ROWS] = mix(keys[full, k // ROWS] * SEPARATE + least + BASE)
                 digests[full, 0] = np.add.reduceat(mix(values), at)
                 digests[full, 1] = np.add.reduceat(mix(values ^ SEPARATE), at)
             flat = pa.array(keys.view(np.int64).reshape(-1))

@@ -15,16 +15,16 @@ import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers = {True: np.ones(1, np.uint64), False: np.ones(1, np.uint64)}
 
 
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     """The first ``n`` powers of the hash base, or of its inverse, modulo 2**64."""
     if len(_powers[inverse]) < n:
-        steps = np.full(max(n, BLOCK_BYTES), _BASE_INVERSE if inverse else _BASE, np.uint64)
+        steps = np.full(max(n, BLOCK_BYTES), BASE_INVERSE if inverse else BASE, np.uint64)
         steps[0] = 1
         _powers[inverse] = np.multiply.accumulate(steps)
     return _powers[inverse][:n]
@@ -37,11 +37,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of ``codes[start:end]`` for each span, from one running sum."""
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * powers(len(codes)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(len(codes) + 1, inverse=True)[starts] + _BASE)
+class SpanHashes:
+    """Running sums of 64-bit codes, from which any span of them is hashed at once."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * powers(len(codes)), out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        scale = powers(len(self.sums), inverse=True)[starts]
+        return mix((self.sums[ends] - self.sums[starts]) * scale + BASE)
 
 
 @dataclass
@@ -81,7 +86,7 @@ def ascii_lower(data: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return span_hashes(_BYTE_CODES[data], starts, ends)
+    return SpanHashes(BYTE_CODES[data]).hashes(starts, ends)
 
 
 def text_blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
