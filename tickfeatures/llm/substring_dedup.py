@@ -125,8 +125,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     compared = look_up(distinct, contested, ["anchor"], "n_runs", "run", "inner").groupBy(
         F.col("first.doc").alias("doc"), F.col("first.text_hash").alias("text_hash")).agg(
         F.collect_list(F.struct("run", "first.at", "first.n")).alias("runs"), F.count(F.lit(1)).alias("n_runs"))
-    found = look_up(texts, stored(compared, "compared-runs"), ["doc", "text_hash"], "n_runs", "doc", "inner")
-    windows = stored(found.select("doc", "text", "runs").dropDuplicates(["doc", "text"]).mapInArrow(
+    found = look_up(texts, stored(compared, "compared-runs"), ["doc", "text_hash"], "n_runs", "doc", "inner", max_broadcast=0)
+    windows = stored(found.select("doc", "text", "runs").mapInArrow(
         _windows, "run long, offset int, window long, doc long"), "windows")
     earliest = windows.groupBy("window").agg(
         F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"), F.count(F.lit(1)).alias("copies"))
@@ -136,13 +136,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     known = distinct.where("copies > 1").select("run", "copies", F.col("first.doc").alias("first_doc")).join(
         repeated, "run", "full").select("run", F.coalesce("copies", F.lit(1)).alias("copies"), "first_doc", "offsets")
-    placed = look_up(runs, stored(known, "repeated-runs"), ["run"], "copies", "doc", "inner")
+    placed = look_up(runs, stored(known, "repeated-runs"), ["run"], "copies", "doc", "inner", max_broadcast=0)
     whole = F.array(F.struct("at", (F.col("n") + WINDOW - 1).alias("size")))
     parts = F.transform("offsets", lambda i: F.struct((F.col("at") + i).alias("at"), F.lit(WINDOW).alias("size")))
     spans = placed.select("doc", "text_hash", F.when(F.col("first_doc") < F.col("doc"), whole).otherwise(parts).alias("spans"))
     spans = stored(spans.where("spans is not null").groupBy("doc", "text_hash").agg(
         F.flatten(F.collect_list("spans")).alias("spans"), F.count(F.lit(1)).alias("n_spans")), "spans")
-    return look_up(texts, spans, ["doc", "text_hash"], "n_spans", "doc").select("doc", "text", "spans").mapInArrow(
+    return look_up(texts, spans, ["doc", "text_hash"], "n_spans", "doc", max_broadcast=0).select("doc", "text", "spans").mapInArrow(
         _keep, "doc long, n_words long, n_removed long, text string").withColumnRenamed("doc", id_col)
 
 
