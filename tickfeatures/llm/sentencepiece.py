@@ -11,6 +11,7 @@ apart at these places, and the part of each distinct word is filtered once for a
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from tickfeatures.session import ship_package
 MODEL_FILE = "piece_bpe_32k.model"
 # How sharply likely segmentations are preferred; 0 draws all of them equally often.
 SHARPNESS = 1.0
+# Texts are encoded in blocks of about this size, which bounds the lattices in memory.
+BLOCK_BYTES = 1 << 19
 # Numbers that keep apart the draws within a word, and the words of a text.
 STEPS = np.random.default_rng(5).integers(0, 1 << 63, 1 << 16, dtype=np.uint64)
 PLACE = np.uint64(0xE7037ED1A0B428DB)
@@ -37,11 +41,11 @@ PLACE = np.uint64(0xE7037ED1A0B428DB)
 @dataclass
 class Vocabulary:
     """Pieces as bytes, with a space for the space mark; and those of the lattice by their
-    length: sorted hashes, ids and log weights.  ``seen`` tells which first 20 bits occur
-    among the hashes, to pass over most other spans quickly."""
+    length: sorted hashes, ids and log weights.  ``begins`` tells which first 20 bits
+    occur among the hashes of pieces' beginnings, so most spans need not be extended."""
 
     pieces: list[bytes]
-    seen: np.ndarray
+    begins: np.ndarray
     by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -64,16 +68,19 @@ def load_vocabulary(path: str) -> Vocabulary:
                 weights[pieces[i]] = (i, -math.log(2 - model.get_score(i)))
     if any(bytes([b]) not in weights for b in range(256)):
         raise ValueError(f"{path} lacks byte pieces, so some texts could not be decoded exactly")
-    by_length, seen = {}, np.zeros(1 << 20, bool)
-    for n in sorted({len(p) for p in weights}):
+    by_length, begins = {}, np.zeros(1 << 20, bool)
+    for n in range(1, max(map(len, weights)) + 1):
+        longer = b"".join({p[:n] for p in weights if len(p) >= n})
+        starts = np.arange(0, len(longer), n)
+        hashes = SpanHashes(BYTE_CODES[np.frombuffer(longer, np.uint8)]).hashes(starts, starts + n)
+        begins[hashes >> np.uint64(44)] = True
         same = [p for p in weights if len(p) == n]
         starts = np.arange(len(same)) * n
         hashes = SpanHashes(BYTE_CODES[np.frombuffer(b"".join(same), np.uint8)]).hashes(starts, starts + n)
-        seen[hashes >> np.uint64(44)] = True
         order = np.argsort(hashes)
         by_length[n] = (hashes[order], np.array([weights[p][0] for p in same], np.int32)[order],
                         np.array([weights[p][1] for p in same])[order])
-    return Vocabulary(pieces, seen, by_length)
+    return Vocabulary(pieces, begins, by_length)
 
 
 class Lattice:
@@ -93,11 +100,13 @@ class Lattice:
         for n, (hashes, ids, weights) in vocabulary.by_length.items():
             fits = fits[rest[fits] >= n]
             found = sums.hashes(fits, fits + n)
-            maybe = vocabulary.seen[found >> np.uint64(44)]
-            fits_now, found = fits[maybe], found[maybe]
+            maybe = vocabulary.begins[found >> np.uint64(44)]
+            fits, found = fits[maybe], found[maybe]
+            if not len(hashes):
+                continue
             row = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
             hit = hashes[row] == found
-            begin.append(fits_now[hit])
+            begin.append(fits[hit])
             length.append(np.full(hit.sum(), n))
             piece.append(ids[row[hit]])
             weight.append(weights[row[hit]])
@@ -150,7 +159,7 @@ class Lattice:
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in text_blocks(batch.column("text")):
+        for block in text_blocks(batch.column("text"), BLOCK_BYTES):
             space = block.data == 32
             begins = np.zeros(len(space), bool)
             begins[1:] = space[1:] & ~space[:-1]
@@ -167,7 +176,8 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
             pieces, counts = Lattice(vocabulary, block.data, starts[example], stops[example]).sample(word, seeds)
             offsets = np.concatenate([[0], np.cumsum(counts)])[first].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("id"), rows.column("text"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(pieces))],
+                [rows.column("id"), rows.column("text"), pa.ListArray.from_arrays(
+                    pa.array(offsets), pa.array(pieces), mask=rows.column("text").is_null())],
                 ["id", "text", "pieces"])
 
 
@@ -182,8 +192,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("seed"))
     encoded = rows.mapInArrow(partial(_encode, vocabulary=load_vocabulary(model_path)),
                               f"id {kind}, text string, pieces array<int>")
-    return encoded.select(F.col("id").alias(id_col), "text",
-                          F.when(F.col("text").isNotNull(), F.col("pieces")).alias("pieces"))
+    return encoded.withColumnRenamed("id", id_col)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], pieces: list[bytes], column: str) -> Iterator[pa.RecordBatch]:
@@ -218,12 +227,24 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def _round_trip(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    for batch in _decode(_encode(batches, vocabulary), vocabulary.pieces, "pieces"):
+        text, decoded = batch.column("text"), batch.column("decoded")
+        digests = [hashlib.sha256(x.as_buffer()).hexdigest() if x.is_valid else None for x in decoded]
+        same = pa.compute.fill_null(pa.compute.equal(text, decoded), True)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.compute.fill_null(batch.column("pieces").value_lengths(), 0).cast(pa.int64()),
+             batch.column("pieces"), pa.array(digests, pa.string()), same],
+            ["doc_id", "n_pieces", "pieces", "decoded_sha256", "lossless"])
+
+
 def encoded_and_decoded(docs: DataFrame, model_path: str) -> DataFrame:
-    """Each document's pieces, and whether they give back its text exactly."""
-    both = decode(encode(docs, model_path), model_path)
-    return both.select("doc_id", F.coalesce(F.size("pieces"), F.lit(0)).cast("long").alias("n_pieces"), "pieces",
-                       F.sha2("decoded", 256).alias("decoded_sha256"),
-                       F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+    """Each document's pieces, and whether they give back its text exactly; both are done
+    in one pass, so the texts do not leave the task that reads them."""
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.xxhash64("doc_id").alias("seed"))
+    return rows.mapInArrow(partial(_round_trip, vocabulary=load_vocabulary(model_path)),
+                           "doc_id long, n_pieces long, pieces array<int>, decoded_sha256 string, lossless boolean")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
