@@ -39,3 +39,14 @@ def test_quarantine_dedup_and_rerun(spark):
     assert folders == ["split=test", "split=train"]
     stocks = sorted(f for f in os.listdir(os.path.join(scratch, "table", "split=train")) if "=" in f)
     assert stocks == ["stock_id=1", "stock_id=2"]
+
+
+def test_lossy_values_are_quarantined_as_they_came_and_infinite_prices_stay(spark, tmp_path):
+    rows = [(1, 5, "1", 0, float("inf")), (1, 5, "1.5", 1, 1.0), (1, 5, "x", 2, 1.0), (1, 5, "2", 3, float("nan"))]
+    raw = spark.createDataFrame(rows, "stock_id long, time_id int, seconds_in_bucket string, seq long, price double")
+    raw = raw.selectExpr("*", "10L AS size", "1L AS order_count")
+    raw.write.parquet(str(tmp_path / "raw"))
+    table, quarantine = ingest_ticks(spark, {"train": str(tmp_path / "raw")}, "trade",
+                                     str(tmp_path / "table"), str(tmp_path / "bad"))
+    assert {r.seq: r.price for r in table.collect()} == {0: float("inf"), 3: None}
+    assert {r.seq: r.seconds_in_bucket for r in quarantine.collect()} == {"1": "1.5", "2": "x"}

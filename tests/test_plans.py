@@ -25,3 +25,13 @@ def test_ticks_are_shuffled_once_by_bucket_and_chunk(spark, sf001):
 def test_target_stock_filter_is_a_semi_join(spark, sf001):
     plan = _plan(feature_jobs.restrict_ticks_to_target_stocks(spark, sf001))
     assert "LeftSemi" in plan
+
+
+def test_ticks_are_not_shuffled_by_stock_alone(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(feature_jobs.restrict_ticks_to_target_stocks(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

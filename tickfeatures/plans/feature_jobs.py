@@ -138,8 +138,8 @@ def bucket_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 128 features of every training bucket of the stocks that have targets."""
     t = MarketTables(spark, data_dir)
     stocks = t.train_targets.select("stock_id").distinct()
-    book = t.book_train.join(stocks, "stock_id", "left_semi")
-    trades = t.trade_train.join(stocks, "stock_id", "left_semi")
+    book = t.book_train.join(bounded_broadcast(stocks), "stock_id", "left_semi")
+    trades = t.trade_train.join(bounded_broadcast(stocks), "stock_id", "left_semi")
     return feats.bucket_features(book, trades)
 
 
@@ -147,7 +147,7 @@ def restrict_ticks_to_target_stocks(spark: SparkSession, data_dir: str) -> DataF
     """Book snapshots, as stored, of exactly the stocks named by the training targets."""
     t = MarketTables(spark, data_dir)
     stocks = t.raw("train_targets").select("stock_id").distinct()
-    return t.raw("book_train").join(stocks, "stock_id", "left_semi")
+    return t.raw("book_train").join(bounded_broadcast(stocks), "stock_id", "left_semi")
 
 
 def training_keyed(t: MarketTables) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickfeatures import BUCKET_KEYS
 from tickfeatures.functions.columns import BUCKET_SECONDS, finite
-from tickfeatures.operators.dimensions import index_stocks, stock_vocabulary
+from tickfeatures.operators.dimensions import bounded_broadcast, index_stocks, stock_vocabulary
 from tickfeatures.operators.evaluation import usable
 from tickfeatures.operators.series import SECONDS, SEQ
 from tickfeatures.plans import features as feats
@@ -39,7 +39,7 @@ def naive_rv_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MarketTables(spark, data_dir)
     requests = tables.request_rows(t.test_requests)
     stocks = requests.select("stock_id").distinct()
-    rv = feats.wap1_rv(t.book("test").join(stocks, "stock_id", "left_semi"))
+    rv = feats.wap1_rv(t.book("test").join(bounded_broadcast(stocks), "stock_id", "left_semi"))
     forecast = requests.join(rv, K, "left").select("row_id", F.col("rv").alias("target"))
     return write_forecasts(forecast, job_dir(spark, "naive_rv_submission"))
 
@@ -100,7 +100,7 @@ def cross_section_rv_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_naive(t: MarketTables) -> tuple[DataFrame, DataFrame]:
     labels = tables.labelled_rows(t.train_targets)
-    rv = feats.wap1_rv(t.book_train.join(labels.select("stock_id").distinct(), "stock_id", "left_semi"))
+    rv = feats.wap1_rv(t.book_train.join(bounded_broadcast(labels.select("stock_id").distinct()), "stock_id", "left_semi"))
     scored = labels.where(usable()).join(rv, K, "inner").withColumnRenamed("rv", "prediction")
     return labels, scored
 
@@ -126,7 +126,7 @@ def naive_rv_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = MarketTables(spark, data_dir)
     labels = tables.labelled_rows(t.train_targets)
-    rv = feats.wap1_rv(t.book_train.join(labels.select("stock_id").distinct(), "stock_id", "left_semi"))
+    rv = feats.wap1_rv(t.book_train.join(bounded_broadcast(labels.select("stock_id").distinct()), "stock_id", "left_semi"))
     base = labels.join(rv, K, "left").select(
         "stock_id", "target", F.col("rv").alias("prediction"),
         (usable() & F.col("rv").isNotNull()).alias("scored"), (~usable()).alias("skip"))
@@ -164,10 +164,10 @@ def feature_drift_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     names = feats.BUCKET_FEATURES
     train_stocks = t.train_targets.select("stock_id").distinct()
     test_stocks = t.test_requests.select("stock_id").distinct()
-    train = feats.bucket_features(t.book_train.join(train_stocks, "stock_id", "left_semi"),
-                                  t.trade_train.join(train_stocks, "stock_id", "left_semi"))
-    test = feats.bucket_features(t.book("test").join(test_stocks, "stock_id", "left_semi"),
-                                 t.trades("test").join(test_stocks, "stock_id", "left_semi"))
+    train = feats.bucket_features(t.book_train.join(bounded_broadcast(train_stocks), "stock_id", "left_semi"),
+                                  t.trade_train.join(bounded_broadcast(train_stocks), "stock_id", "left_semi"))
+    test = feats.bucket_features(t.book("test").join(bounded_broadcast(test_stocks), "stock_id", "left_semi"),
+                                 t.trades("test").join(bounded_broadcast(test_stocks), "stock_id", "left_semi"))
     tr = train.agg(*[F.avg(c).alias(f"{c}#mean") for c in names],
                    *[F.stddev_samp(c).alias(f"{c}#std") for c in names])
     te = test.agg(*[F.avg(c).alias(f"{c}#test") for c in names])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickfeatures import BUCKET_KEYS
 from tickfeatures.functions.columns import row_id
 from tickfeatures.operators.context import CONTEXT_COLUMNS, context_names, with_context
-from tickfeatures.operators.dimensions import index_stocks
+from tickfeatures.operators.dimensions import bounded_broadcast, index_stocks
 from tickfeatures.operators.series import BOOK, TRADE
 from tickfeatures.plans.features import BUCKET_FEATURES, bucket_features, change_names
 
@@ -59,12 +59,12 @@ def keyed_features(keys: DataFrame, book: DataFrame, trades: DataFrame) -> DataF
     """Every key row with the bucket features of its bucket (NULL where it has none).
 
     Ticks are first restricted to the stocks named by the keys (a semi join against
-    the distinct stock ids, which AQE broadcasts when small), so unused stocks are
-    never shuffled.
+    the distinct stock ids, broadcast after a check of their number), so unused stocks
+    are never shuffled and ticks are never shuffled by stock.
     """
     stocks = keys.select("stock_id").distinct()
-    b = book.join(stocks, "stock_id", "left_semi")
-    t = trades.join(stocks, "stock_id", "left_semi")
+    b = book.join(bounded_broadcast(stocks), "stock_id", "left_semi")
+    t = trades.join(bounded_broadcast(stocks), "stock_id", "left_semi")
     return keys.join(bucket_features(b, t), list(BUCKET_KEYS), "left")
 
 

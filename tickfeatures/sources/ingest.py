@@ -3,9 +3,9 @@
 Raw files are read with their own schema and every declared column is converted
 with ``try_cast``, so a value that cannot take its declared type is caught per row
 instead of failing the read.  Rows with a NULL key (stock_id, time_id,
-seconds_in_bucket, seq) or a failed conversion go to a quarantine table with a
-reason; the rest keep one row per ``seq`` within a split, with NaN or infinite
-prices stored as NULL and every other value unchanged.
+seconds_in_bucket, seq) or a failed or lossy conversion go to a quarantine table as
+they came, with a reason; the rest keep one row per ``seq`` within a split, with NaN prices stored as NULL and
+every other value unchanged.
 
 The table is range-partitioned by (split, stock, bucket, second, seq) before the
 write: repeated rows meet in one task and are dropped there without another
@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickfeatures.functions.columns import finite
 from tickfeatures.sources.schemas import BOOK_PRICE_COLUMNS, BOOK_SCHEMA, TRADE_SCHEMA
 
 KEY_COLUMNS = ("stock_id", "time_id", "seconds_in_bucket", "seq")
@@ -40,7 +39,10 @@ def _converted(raw: DataFrame, schema: StructType) -> tuple[list[Column], list[C
         src = F.col(f.name)
         value = src.try_cast(f.dataType)
         values.append(value.alias(f.name))
-        reasons.append(F.when(src.isNotNull() & value.isNull(), F.lit(f"{f.name} is not {f.dataType.simpleString()}")))
+        # 1.5 can be cast to an integer, but does not survive it.
+        lossy = ~value.try_cast("double").eqNullSafe(src.try_cast("double"))
+        reasons.append(F.when(src.isNotNull() & (value.isNull() | lossy),
+                              F.lit(f"{f.name} is not {f.dataType.simpleString()}")))
     for k in KEY_COLUMNS:
         if k in raw.columns:
             reasons.append(F.when(F.col(k).isNull(), F.lit(f"{k} is null")))
@@ -48,10 +50,14 @@ def _converted(raw: DataFrame, schema: StructType) -> tuple[list[Column], list[C
 
 
 def check_ticks(raw: DataFrame, kind: str, split: str) -> DataFrame:
-    """Declared columns plus ``split`` and ``_reason`` (NULL for a valid row)."""
+    """Declared columns plus ``split``, ``_reason`` (NULL for a valid row) and ``_raw``, the
+    values as they came, as text."""
     schema, _ = SCHEMAS[kind]
     values, reasons = _converted(raw, schema)
-    return raw.select(F.lit(split).alias("split"), *values, F.coalesce(*reasons).alias("_reason"))
+    as_text = [(F.col(f.name) if f.name in raw.columns else F.lit(None)).cast("string").alias(f.name)
+               for f in schema.fields]
+    return raw.select(F.lit(split).alias("split"), *values, F.coalesce(*reasons).alias("_reason"),
+                      F.struct(*as_text).alias("_raw"))
 
 
 def ingest_ticks(spark: SparkSession, sources: dict[str, str], kind: str, table_dir: str,
@@ -69,12 +75,13 @@ def ingest_ticks(spark: SparkSession, sources: dict[str, str], kind: str, table_
     columns = ["split", *[f.name for f in schema.fields]]
 
     bad = checked.where(F.col("_reason").isNotNull()).select(
-        "split", *[F.col(f.name).cast("string").alias(f.name) for f in schema.fields],
+        "split", "_raw.*",
         F.col("_reason").alias("reason"))
     bad.write.mode("overwrite").partitionBy("split").parquet(quarantine_dir)
 
     good = checked.where(F.col("_reason").isNull()).select(
-        "split", *[(finite(f.name) if f.name in prices else F.col(f.name)).alias(f.name) for f in schema.fields])
+        "split", *[F.nullif(f.name, F.lit(float("nan"))).alias(f.name) if f.name in prices else F.col(f.name)
+                   for f in schema.fields])
     order = ["split", "stock_id", "time_id", "seconds_in_bucket", "seq"]
     n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = good.repartitionByRange(n, *order)

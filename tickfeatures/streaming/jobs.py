@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickfeatures.operators.dimensions import bounded_broadcast
 from tickfeatures.session import stable_job_dir
 from tickfeatures.sources.tables import MarketTables, table_path
 from tickfeatures.streaming.bucket_store import BucketStore, run_stream
@@ -42,7 +43,7 @@ def stream_bucket_features(spark: SparkSession, data_dir: str) -> DataFrame:
     store = maintain_bucket_features(spark, table_path(data_dir, "book_train"),
                                      table_path(data_dir, "trade_train"), store_dir)
     stocks = MarketTables(spark, data_dir).train_targets.select("stock_id").distinct()
-    return store.bucket_features().join(stocks, "stock_id", "left_semi")
+    return store.bucket_features().join(bounded_broadcast(stocks), "stock_id", "left_semi")
 
 
 __all__ = ["maintain_wap1_rv", "maintain_bucket_features", "stream_bucket_rv", "stream_bucket_features"]
