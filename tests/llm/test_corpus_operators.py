@@ -73,7 +73,9 @@ def test_benchmark_passages(docs, rows, items):
     assert decontaminate.mark_contaminated(docs, items.limit(0)).where(F.size("hits") > 0).isEmpty()
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("anchor_runs", [0, 4, 512])
+def test_repeated_passages(docs, rows, anchor_runs, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "ANCHOR_RUNS", anchor_runs)
     found = substring_dedup.remove_repeats(docs).collect()
     assert {r.doc_id: r.text for r in found} == brute_force.without_repeats(rows)
 

@@ -4,8 +4,9 @@ A window of ``WINDOW`` words is removed where its words also stand in a document
 smaller id.  So as not to shuffle every window, each document is cut into runs: windows
 in a row that have the same anchor, the least hash of any ``ANCHOR`` words inside.  Equal
 windows have equal anchors.  A run that an earlier document has in full is removed at
-once; only runs that share their anchor with a different run are compared by window,
-and each distinct run once.
+once.  The other runs are dealt into shards by their anchor, each distinct run once; a
+shard holds its runs in an FM-index and looks up their windows there.  An anchor with too
+many runs for one shard has its windows dealt out one by one, by their hashes.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfeatures.llm.common import look_up, read_table, stored
+from tickfeatures.llm.fm_index import PassageIndex
 from tickfeatures.llm.words import Block, SpanHashes, text_blocks, word_hashes
 from tickfeatures.session import ship_package
 
 WINDOW = 50
 ANCHOR = 8
+# Runs that a shard holds on average, and at most for one anchor.
+SHARD_RUNS = 2048
+ANCHOR_RUNS = 512
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,22 +69,54 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc", "text_hash", "at", "n", "anchor", "run"])
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of every run that has a shard, and the single windows of the others."""
+    names = ["run", "doc", "shard", "words", "offset", "window"]
     for batch in batches:
         for block in text_blocks(batch.column("text")):
             starts, ends, first = block.words()
-            sums = SpanHashes(word_hashes(block.data, starts, ends))
             runs = batch.column("runs").slice(block.first, len(block))
             flat = runs.flatten()
-            at, n = flat.field("at").to_numpy(), flat.field("n").to_numpy().astype(np.int64)
+            n = flat.field("n").to_numpy().astype(np.int64)
             row = np.repeat(np.arange(len(block)), runs.value_lengths().to_numpy())
-            which = np.repeat(np.arange(len(n)), n)
-            offset = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
-            begin = first[:-1][row[which]] + at[which] + offset
+            begin = first[:-1][row] + flat.field("at").to_numpy()
+            docs = batch.column("doc").take(pa.array(row + block.first))
+            has_shard = flat.field("shard").is_valid().to_numpy(zero_copy_only=False)
+
+            which = np.flatnonzero(has_shard)
+            raw, last = block.data.tobytes(), begin[which] + n[which] + WINDOW - 2
+            words = [raw[i:j] for i, j in zip(starts[begin[which]].tolist(), ends[last].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [flat.field("run").take(pa.array(which)), pa.array(offset.astype(np.int32)),
-                 pa.array(sums.hashes(begin, begin + WINDOW).view(np.int64)),
-                 batch.column("doc").take(pa.array(row[which] + block.first))], ["run", "offset", "window", "doc"])
+                [flat.field("run").take(pa.array(which)), docs.take(pa.array(which)), flat.field("shard").take(pa.array(which)),
+                 pa.array(words, pa.binary()), pa.nulls(len(which), pa.int32()), pa.nulls(len(which), pa.int64())], names)
+
+            alone = np.flatnonzero(~has_shard)
+            if not len(alone):
+                continue
+            sums = SpanHashes(word_hashes(block.data, starts, ends))
+            which = np.repeat(alone, n[alone])
+            offset = np.arange(len(which)) - np.repeat(np.cumsum(n[alone]) - n[alone], n[alone])
+            at = begin[which] + offset
+            yield pa.RecordBatch.from_arrays(
+                [flat.field("run").take(pa.array(which)), docs.take(pa.array(which)), pa.nulls(len(which), pa.int64()),
+                 pa.nulls(len(which), pa.binary()), pa.array(offset.astype(np.int32)),
+                 pa.array(sums.hashes(at, at + WINDOW).view(np.int64))], names)
+
+
+def _search_shard(runs: pa.Table) -> pa.Table:
+    """Run and offset of every window of a shard that an earlier document also has."""
+    runs = runs.combine_chunks()
+    (block,) = text_blocks(runs.column("words"), block_bytes=1 << 40)
+    starts, ends, first = block.words()
+    _, codes = np.unique(word_hashes(block.data, starts, ends), return_inverse=True)
+    codes = np.insert(codes + 1, first[1:], 0)
+    begins, lengths = first[:-1] + np.arange(len(block)), np.diff(first)
+    row = np.repeat(np.arange(len(block)), lengths + 1)
+    owners = runs.column("doc").to_numpy()[row]
+    earliest = PassageIndex(codes, owners, WINDOW).first_owners(codes, begins, lengths)
+    is_window = np.arange(len(codes)) <= (begins + lengths - WINDOW)[row]
+    at = np.flatnonzero(is_window & (earliest < owners))
+    return pa.table({"run": runs.column("run").take(pa.array(row[at])), "offset": pa.array((at - begins[row[at]]).astype(np.int32))})
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,18 +158,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct = stored(runs.groupBy("run").agg(
         F.min(F.struct("doc", "text_hash", "at", "n")).alias("first"), F.first("anchor").alias("anchor"),
         F.count(F.lit(1)).alias("copies")), "distinct-runs")
-    contested = stored(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_runs")).where("n_runs > 1"), "anchors")
+    contested = stored(distinct.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.max("first.n").alias("longest")).where("n_runs > 1"), "anchors")
+    n_shards = 1 + (contested.agg(F.sum("n_runs")).first()[0] or 0) // SHARD_RUNS
+    fits = (F.col("n_runs") <= ANCHOR_RUNS) & (F.col("longest") <= WINDOW)
+    shard = F.when(fits, F.pmod(F.xxhash64("anchor"), F.lit(n_shards)))
     compared = look_up(distinct, contested, ["anchor"], "n_runs", "run", "inner").groupBy(
         F.col("first.doc").alias("doc"), F.col("first.text_hash").alias("text_hash")).agg(
-        F.collect_list(F.struct("run", "first.at", "first.n")).alias("runs"), F.count(F.lit(1)).alias("n_runs"))
+        F.collect_list(F.struct("run", "first.at", "first.n", shard.alias("shard"))).alias("runs"), F.count(F.lit(1)).alias("n_runs"))
     found = look_up(texts, stored(compared, "compared-runs"), ["doc", "text_hash"], "n_runs", "doc", "inner", max_broadcast=0)
-    windows = stored(found.select("doc", "text", "runs").mapInArrow(
-        _windows, "run long, offset int, window long, doc long"), "windows")
+    passages = stored(found.select("doc", "text", "runs").mapInArrow(
+        _cut_out, "run long, doc long, shard long, words binary, offset int, window long"), "passages")
+    searched = passages.where("shard is not null").select("shard", "run", "doc", "words").groupBy("shard").applyInArrow(
+        _search_shard, "run long, offset int")
+    windows = passages.where("shard is null").select("run", "offset", "window", "doc")
     earliest = windows.groupBy("window").agg(
         F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"), F.count(F.lit(1)).alias("copies"))
     earliest = stored(earliest.where("first_doc < last_doc").drop("last_doc"), "shared-windows")
-    repeated = look_up(windows, earliest, ["window"], "copies", "run", "inner").where("first_doc < doc").groupBy(
-        "run").agg(F.collect_set("offset").alias("offsets"))
+    dealt = look_up(windows, earliest, ["window"], "copies", "run", "inner").where("first_doc < doc")
+    repeated = searched.union(dealt.select("run", "offset")).groupBy("run").agg(F.collect_set("offset").alias("offsets"))
 
     known = distinct.where("copies > 1").select("run", "copies", F.col("first.doc").alias("first_doc")).join(
         repeated, "run", "full").select("run", F.coalesce("copies", F.lit(1)).alias("copies"), "first_doc", "offsets")
