@@ -19,6 +19,9 @@ from tickfeatures.operators.network import (
     save_network,
 )
 from tickfeatures.operators.trees import TreeSettings, cross_fit_trees, predict_trees
+from tickfeatures.plans.feature_jobs import load_train_targets
+from tickfeatures.plans.model_jobs import train_tree_cv, tree_feature_importance
+from tickfeatures.sources.sinks import IMPORTANCE_SCHEMA, read_csv
 
 
 def _planted(spark, n=600, seed=7):
@@ -68,7 +71,17 @@ def test_trees_beat_the_median_and_reload(spark):
     assert _rmspe(y, oof.prediction.to_numpy()) < _rmspe(y, np.median(y))
     scored = predict_trees(table.select("row_id", "stock_id_idx", "x1", "x2"), folder).toPandas()
     assert len(scored) == 600 and scored.target.notna().all()
-    assert os.path.exists(os.path.join(folder, "importance.csv"))
+    gains = read_csv(spark, os.path.join(folder, "importance.csv"), IMPORTANCE_SCHEMA).toPandas()
+    assert sorted(gains.feat) == ["stock_id_idx", "x1", "x2"] and gains.feat[0] == "x1"
+
+
+def test_tree_job_beats_the_median(spark, sf001):
+    oof = train_tree_cv(spark, sf001).toPandas()
+    y = oof.target.to_numpy()
+    assert oof.row_id.is_unique and len(oof) == load_train_targets(spark, sf001).where("target > 0").count()
+    assert _rmspe(y, oof.prediction.to_numpy()) < _rmspe(y, np.median(y))
+    ranked = tree_feature_importance(spark, sf001).toPandas()
+    assert sorted(ranked["rank"]) == list(range(1, 105))
 
 
 def test_networks_beat_the_median_and_reload(spark):

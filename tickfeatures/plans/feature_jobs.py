@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfeatures import BUCKET_KEYS
-from tickfeatures.functions.columns import row_id
 from tickfeatures.operators.bucket_stats import bucket_aggregates, rv_change, tail_prefix
 from tickfeatures.operators.context import (
     CLUSTER_COLUMNS,
@@ -21,6 +20,8 @@ from tickfeatures.operators.ordered import second_partials, tick_series
 from tickfeatures.operators.series import BOOK, TRADE, TickKind
 from tickfeatures.plans import features as feats
 from tickfeatures.plans import tables
+from tickfeatures.session import job_dir
+from tickfeatures.sources.sinks import write_table
 from tickfeatures.sources.tables import MarketTables
 
 K = list(BUCKET_KEYS)
@@ -222,9 +223,10 @@ def tree_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_train_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training labels with declared types, one row per bucket, keyed by row_id."""
+    """Training labels with declared types, written as a table with one row per bucket."""
     t = MarketTables(spark, data_dir)
-    return tables.labelled_rows(t.raw("train_targets")).select("row_id", "stock_id", "time_id", "target")
+    labels = tables.labelled_rows(t.raw("train_targets")).select("row_id", "stock_id", "time_id", "target")
+    return write_table(labels, job_dir(spark, "train_targets"))
 
 
 def load_test_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +241,3 @@ def tail_rv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     partials = second_partials(MarketTables(spark, data_dir).book_train, BOOK, spec=spec)
     agg = bucket_aggregates(partials, BOOK, spec=spec, tails=lengths, segment_series=())
     return agg.select(*K, *[f"{tail_prefix('book', n)}_log_return_wap1_rv" for n in lengths])
-
-
-def row_keyed(df: DataFrame) -> DataFrame:
-    return df.select(row_id().alias("row_id"), *df.columns)
