@@ -1,12 +1,16 @@
 """Models learn a planted signal, survive save and load, and have correct gradients."""
 
 import os
+import shutil
 import tempfile
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tickfeatures.operators.dimensions import stock_vocabulary
 from tickfeatures.operators.network import (
     NetSpec,
     TrainSettings,
@@ -20,8 +24,14 @@ from tickfeatures.operators.network import (
 )
 from tickfeatures.operators.trees import TreeSettings, cross_fit_trees, predict_trees
 from tickfeatures.plans.feature_jobs import load_train_targets
-from tickfeatures.plans.model_jobs import train_tree_cv, tree_feature_importance
+from tickfeatures.plans.model_jobs import (
+    target_feature_importance_by_fold,
+    train_tree_cv,
+    tree_feature_importance,
+)
+from tickfeatures.plans.model_jobs import predict_trees as score_requests
 from tickfeatures.sources.sinks import IMPORTANCE_SCHEMA, read_csv
+from tickfeatures.sources.tables import MarketTables
 
 
 def _planted(spark, n=600, seed=7):
@@ -75,15 +85,52 @@ def test_trees_beat_the_median_and_reload(spark):
     assert sorted(gains.feat) == ["stock_id_idx", "x1", "x2"] and gains.feat[0] == "x1"
 
 
-def test_tree_job_beats_the_median(spark, sf001):
-    oof = train_tree_cv(spark, sf001).toPandas()
+@pytest.fixture(scope="module")
+def market(sf001, tmp_path_factory):
+    """A copy of the tables whose order book can receive further files."""
+    folder = tmp_path_factory.mktemp("market")
+    for name in ("book_test", "trade_train", "trade_test", "train_targets", "test_requests"):
+        shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), folder / f"{name}.parquet")
+    (folder / "book_train.parquet").mkdir()
+    shutil.copyfile(os.path.join(sf001, "book_train.parquet"), folder / "book_train.parquet" / "first.parquet")
+    return str(folder)
+
+
+def test_tree_job_beats_the_median(spark, market):
+    oof = train_tree_cv(spark, market).toPandas()
     y = oof.target.to_numpy()
-    assert oof.row_id.is_unique and len(oof) == load_train_targets(spark, sf001).where("target > 0").count()
+    assert oof.row_id.is_unique and len(oof) == load_train_targets(spark, market).where("target > 0").count()
     assert _rmspe(y, oof.prediction.to_numpy()) < _rmspe(y, np.median(y))
-    ranked = tree_feature_importance(spark, sf001).toPandas()
+    ranked = tree_feature_importance(spark, market).toPandas()
     assert sorted(ranked["rank"]) == list(range(1, 105))
 
 
+def test_importance_by_fold_averages_to_the_overall_importance(spark, market):
+    by_fold = target_feature_importance_by_fold(spark, market).toPandas()
+    for _, fold in by_fold.groupby("fold"):
+        ordered = fold.sort_values(["gain", "feat"], ascending=[False, True])
+        assert list(ordered["rank"]) == list(range(1, 105))
+        assert fold.share.sum() == pytest.approx(1.0 if fold.gain.sum() > 0 else 0.0)
+    ranks = by_fold.groupby("feat")["rank"]
+    spread = by_fold.set_index("feat").rank_range
+    assert (spread == (ranks.max() - ranks.min()).reindex(spread.index)).all() and len(by_fold) == 520
+    overall = tree_feature_importance(spark, market).toPandas().set_index("feat").score
+    assert np.allclose(by_fold.groupby("feat").gain.mean().reindex(overall.index), overall, rtol=1e-9)
+
+
+def test_a_stock_listed_after_training_leaves_forecasts_as_they_were(spark, market):
+    before = score_requests(spark, market).toPandas().set_index("row_id").target
+    book = os.path.join(market, "book_train.parquet")
+    first = pq.read_table(os.path.join(book, "first.parquet")).slice(0, 1)
+    # Made up for the test: a stock whose id comes before all others.
+    at = first.schema.get_field_index("stock_id")
+    pq.write_table(first.set_column(at, first.schema.field(at), pa.array([-1], first.schema.field(at).type)),
+                   os.path.join(book, "second.parquet"))
+    assert stock_vocabulary(MarketTables(spark, market).book_train).where("stock_id = -1").first().stock_id_idx == 0
+    after = score_requests(spark, market).toPandas().set_index("row_id").target
+    assert len(before) > 0 and np.allclose(after.reindex(before.index), before, rtol=1e-9)
+
+
 def test_networks_beat_the_median_and_reload(spark):
     table = _planted(spark, n=800)
     train, valid = table.where(F.col("time_id") % 5 != 0), table.where(F.col("time_id") % 5 == 0)

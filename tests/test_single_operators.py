@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tickfeatures.operators.evaluation import BLEND_WEIGHTS, assign_folds, blend
 from tickfeatures.operators.scaling import (
     fit_minmax,
     fit_quantiles,
+    inverse_normal_cdf,
     minmax_transform,
     quantile_transform,
 )
@@ -54,6 +56,17 @@ def test_quantile_uniform_and_normal(spark):
     assert [r[0] for r in scaled.collect()] == pytest.approx([-1, -0.221249, 0, 0.221249, 1], abs=1e-6)
 
 
+@pytest.mark.parametrize("n", [2_500, 3_000, 100_000])
+def test_quantiles_are_interpolated_between_values(spark, n):
+    x = np.random.default_rng(n).lognormal(-5.5, 1.0, n)
+    df = spark.createDataFrame(pd.DataFrame({"x": x, "value": x}))
+    got = quantile_transform(df, fit_quantiles(df, ["value"]), ["value"], "normal").toPandas()
+    points = np.quantile(x, np.linspace(0, 1, 2_000))
+    uniform = np.interp(got.x, points, np.linspace(0, 1, 2_000)).clip(1e-7, 1 - 1e-7)
+    exact = inverse_normal_cdf(uniform)
+    assert np.all(np.abs(got.value - exact) <= np.maximum(0.01, 0.01 * np.abs(exact)))
+
+
 def test_minmax_constant_column_goes_to_minus_one(spark):
     df = spark.createDataFrame([(3.0,), (3.0,), (None,)], "value double")
     out = [r[0] for r in minmax_transform(df, fit_minmax(df, ["value"]), ["value"]).collect()]

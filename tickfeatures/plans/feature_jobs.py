@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfeatures import BUCKET_KEYS
+from tickfeatures.functions.columns import finite
 from tickfeatures.operators.bucket_stats import bucket_aggregates, rv_change, tail_prefix
 from tickfeatures.operators.context import (
     CLUSTER_COLUMNS,
@@ -42,10 +43,13 @@ def book_tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amounts, returns, price per order and gaps between trades of every distinct trade."""
-    ticks = tick_series(MarketTables(spark, data_dir).trade_train, TRADE)
-    return ticks.select(*K, "seconds_in_bucket", "seq", "price", "size", "order_count", "amount",
-                        "log_return", "size_div_order_count", "seconds_diff", "segment")
+    """Amounts, returns, price per order and gaps between trades of every distinct trade.
+    An infinite price is shown as stored; what would be computed from it is NULL."""
+    trades = MarketTables(spark, data_dir).raw("trade_train")
+    ticks = tick_series(trades.withColumn("price", F.when(~F.isnan("price"), F.col("price"))), TRADE)
+    derived = {c: finite(c).alias(c) for c in ("amount", "log_return", "size_div_order_count")}
+    return ticks.select(*K, "seconds_in_bucket", "seq", "price", "size", "order_count", derived["amount"],
+                        derived["log_return"], derived["size_div_order_count"], "seconds_diff", "segment")
 
 
 def _whole_stats(ticks: DataFrame, kind: TickKind) -> DataFrame:
