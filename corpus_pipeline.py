@@ -22,8 +22,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that many of them share."""
-    return line_dedup.drop_common_lines(docs).select(*docs.columns)
+    """Documents without the lines that many of them share.  Each such line stays in the
+    document of smallest id, so that no text is lost; documents left without text go."""
+    rest = line_dedup.drop_common_lines(docs, runs=line_dedup.LineRuns(keep_first=True))
+    emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(line_dedup.WHITE_SPACE)) == "")
+    return rest.where(~emptied).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

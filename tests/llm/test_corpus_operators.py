@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm import brute_force
 from tickfeatures.llm import (
     decontaminate,
@@ -65,6 +66,14 @@ def test_common_lines(docs, rows):
     assert {r.doc_id: r.text for r in found} == brute_force.without_common_lines(rows, 10)
 
 
+def test_a_text_with_many_copies_stays_once(spark):
+    copies = [(i, "Same first line\n\nsame second line") for i in range(3, 15)]
+    # Made up for the test: one more document shares a line, and has one of its own.
+    docs = spark.createDataFrame([*copies, (20, "same first line\nown line")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_common_lines(spark, docs, "").collect()
+    assert {r.doc_id: r.text for r in kept} == {3: copies[0][1], 20: "own line"} and len(kept) == 2
+
+
 def test_benchmark_passages(docs, rows, items):
     found = decontaminate.mark_contaminated(docs, items).collect()
     got = {r.doc_id: (sorted(r.hits), r["items"]) for r in found}

@@ -23,8 +23,9 @@ BATCHES = 8
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def hashed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each document's line hashes, in order; null for a line of white space only."""
+def hashed_lines(docs: DataFrame, id_col: str, text_col: str, with_id: bool = False) -> DataFrame:
+    """Each document's line hashes, in order; null for a line of white space only.  Its
+    id is added as ``first``, if asked for."""
     text = F.coalesce(text_col, F.lit(""))
 
     def key(line: Column) -> Column:
@@ -32,23 +33,31 @@ def hashed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return F.when(trimmed != "", F.xxhash64(trimmed))
 
     return docs.select(*[c.alias(n) for n, c in row_keys(id_col, text).items()],
+                       *[F.col(id_col).alias("first")] * with_id,
                        F.transform(F.split(ascii_lower(text), "\n"), key).alias("lines"))
 
 
 class LineRuns:
-    """Documents counted for each line hash, in levelled sorted runs."""
+    """Documents counted for each line hash, in levelled sorted runs.
 
-    def __init__(self) -> None:
+    With ``keep_first`` the runs also hold each line's smallest document id, and that
+    document keeps the line however many others share it.
+    """
+
+    def __init__(self, keep_first: bool = False) -> None:
+        self.keep_first = keep_first
         self.levels: list[list[DataFrame]] = [[]]
 
     def add(self, lines: DataFrame, batches: int = 1) -> None:
         """Adds ``hashed_lines`` as ``batches`` runs, all written by one job."""
-        each = lines.select(F.pmod("_id_hash", F.lit(batches)).alias("batch"),
+        first = ["first"] if self.keep_first else []
+        each = lines.select(F.pmod("_id_hash", F.lit(batches)).alias("batch"), *first,
                             F.explode(F.array_distinct("lines")).alias("line")).where("line is not null")
-        counts = each.groupBy("line", "batch").agg(F.count(F.lit(1)).alias("n_docs"))
+        counts = each.groupBy("line", "batch").agg(
+            F.count(F.lit(1)).alias("n_docs"), *[F.min(c).alias(c) for c in first])
         runs = stored(counts.sortWithinPartitions("batch", "line"), "line-runs")
         for batch in range(batches):
-            self.levels[0].append(runs.where(F.col("batch") == batch).select("line", "n_docs"))
+            self.levels[0].append(runs.where(F.col("batch") == batch).drop("batch"))
             self._compact()
 
     def _compact(self) -> None:
@@ -66,7 +75,8 @@ class LineRuns:
 
 
 def _merge(runs: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionAll, runs).groupBy("line").agg(F.sum("n_docs").alias("n_docs"))
+    first = [F.min("first").alias("first")] if "first" in runs[0].columns else []
+    return reduce(DataFrame.unionAll, runs).groupBy("line").agg(F.sum("n_docs").alias("n_docs"), *first)
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str = "doc_id",
@@ -74,17 +84,20 @@ def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str = "
     """``docs`` without the lines that at least ``min_docs`` documents hold, and with
     ``n_lines`` (before dropping) and ``n_dropped``.
 
-    ``runs`` may hold the lines of earlier tables; those of ``docs`` are added to it.
+    ``runs`` may hold the lines of earlier tables; those of ``docs`` are added to it.  It
+    also says whether a line's first document keeps it; rows that share that id all do.
     A null or empty text is one empty line and becomes an empty text.  A line repeated in
     one document counts once, a repeated row counts each time, and lines of white space
     only always stay.  Columns already named ``n_lines`` or ``n_dropped`` are replaced.
     """
     runs = runs or LineRuns()
-    lines = stored(hashed_lines(docs, id_col, text_col), "hashed-lines")
+    lines = stored(hashed_lines(docs, id_col, text_col, runs.keep_first), "hashed-lines")
     runs.add(lines, BATCHES)
     common = stored(runs.common(min_docs), "common-lines")
     places = lines.select("_id_hash", "_text_hash", F.posexplode("lines").alias("at", "line"))
     hits = look_up(places.where("line is not null"), common, ["line"], "n_docs", "_id_hash", "inner")
+    if runs.keep_first:
+        hits = hits.where(F.xxhash64("first") != F.col("_id_hash"))
     dropped = hits.groupBy("_id_hash", "_text_hash").agg(F.collect_set("at").alias("_dropped"))
 
     text = F.coalesce(text_col, F.lit(""))
