@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tickfeatures.operators.dimensions import stock_vocabulary
@@ -131,6 +132,22 @@ def test_a_stock_listed_after_training_leaves_forecasts_as_they_were(spark, mark
     assert len(before) > 0 and np.allclose(after.reindex(before.index), before, rtol=1e-9)
 
 
+def test_networks_are_the_same_on_any_number_of_cores(spark, monkeypatch):
+    table = _planted(spark, n=800)
+    train, valid = table.where(F.col("time_id") % 5 != 0), table.where(F.col("time_id") % 5 == 0)
+    spec = NetSpec(7, 2, embed_size=4, hidden=[[8, "silu"]])
+
+    def fits(**parts):
+        for cores in (8, 2):
+            monkeypatch.setattr(SparkContext, "defaultParallelism", property(lambda self, n=cores: n))
+            settings = TrainSettings(lr=5e-3, batch_size=16, max_epochs=3, **parts)
+            yield fit_network(train.repartition(cores), valid, spec, ["x1", "x2"], settings)
+
+    for parts in ({}, {"part_rows": 150}):
+        (theta, history), (other, other_history) = fits(**parts)
+        assert np.allclose(theta, other, rtol=1e-6, atol=1e-9) and np.allclose(history, other_history, rtol=1e-6)
+
+
 def test_networks_beat_the_median_and_reload(spark):
     table = _planted(spark, n=800)
     train, valid = table.where(F.col("time_id") % 5 != 0), table.where(F.col("time_id") % 5 == 0)
