@@ -23,7 +23,7 @@ from tickfeatures.operators.network import (
     predict_network,
     save_network,
 )
-from tickfeatures.operators.trees import TreeSettings, cross_fit_trees, predict_trees
+from tickfeatures.operators.trees import TreeSettings, _learner, cross_fit_trees, predict_trees
 from tickfeatures.plans.feature_jobs import load_train_targets
 from tickfeatures.plans.model_jobs import (
     target_feature_importance_by_fold,
@@ -86,6 +86,11 @@ def test_trees_beat_the_median_and_reload(spark):
     assert sorted(gains.feat) == ["stock_id_idx", "x1", "x2"] and gains.feat[0] == "x1"
 
 
+def test_held_back_rows_decide_the_number_of_trees(spark):
+    learner = _learner(TreeSettings(), 7, 1.0)
+    assert learner.getMaxIter() >= 2500 and learner.getValidationIndicatorCol() == "held_back"
+
+
 @pytest.fixture(scope="module")
 def market(sf001, tmp_path_factory):
     """A copy of the tables whose order book can receive further files."""
