@@ -28,6 +28,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def other_columns(df: DataFrame, *made: str) -> list[Column]:
+    """The columns of ``df`` whose names differ from those in ``made``, which a step is
+    about to add.  As in Spark, case does not count; names may hold dots."""
+    names = {name.lower() for name in made}
+    return [F.col(quoted(c)) for c in df.columns if c.lower() not in names]
+
+
+def quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-cases A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
