@@ -66,12 +66,52 @@ def test_common_lines(docs, rows):
     assert {r.doc_id: r.text for r in found} == brute_force.without_common_lines(rows, 10)
 
 
-def test_a_text_with_many_copies_stays_once(spark):
-    copies = [(i, "Same first line\n\nsame second line") for i in range(3, 15)]
-    # Made up for the test: one more document shares a line, and has one of its own.
-    docs = spark.createDataFrame([*copies, (20, "same first line\nown line")], "doc_id long, text string")
-    kept = corpus_pipeline.drop_common_lines(spark, docs, "").collect()
-    assert {r.doc_id: r.text for r in kept} == {3: copies[0][1], 20: "own line"} and len(kept) == 2
+def test_many_copies_leave_one_text_and_no_fragment(spark):
+    lines = [" ".join(f"word{i}x{k}" for k in range(30)) for i in range(4)]
+    copies = [(i, "\n".join([*lines, f"own{i} line"])) for i in range(3, 15)]
+    # Made up for the test: one more document shares a line, and has lines of its own.
+    other = [" ".join(f"other{i}x{k}" for k in range(30)) for i in range(3)]
+    docs = spark.createDataFrame([*copies, (20, "\n".join([lines[0], *other]))], "doc_id long, text string")
+    shorter = corpus_pipeline.drop_common_lines(spark, docs, "")
+    kept = corpus_pipeline.drop_near_duplicates(spark, shorter, "").collect()
+    assert {r.doc_id: r.text for r in kept} == {3: copies[0][1], 20: "\n".join(other)} and len(kept) == 2
+
+
+def test_language_stage(spark):
+    rows = [(1, "the cat is in the house", "en"), (2, "123 !", None), (3, "the cat was in the house", None), (4, None, "en")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, lang string, `a.b` string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, "en"), (3, "en")]
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unlabelled, "").count() == 4
+
+
+def test_a_language_with_a_short_sample_takes_no_other_texts(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: languages with a few letters or none.
+    odd = spark.createDataFrame([(-1, "hello there", "xx"), (-2, "123", "yy")], docs.schema)
+    samples = language_id.labelled_samples(docs.where(~language_id.in_fold(4, 2)).union(odd))
+    assert [lang for lang, _ in samples if lang in ("xx", "yy")] == ["xx"]
+    held = docs.where(language_id.in_fold(4, 2) & F.col("lang").isNotNull())
+    found = language_id.identify_languages(held, samples).join(held, "doc_id")
+    assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+
+
+def test_clashing_column_names(spark, items):
+    names = ["a.b", "_id_hash", "HITS", "N_LINES", "SHARD", "_text", "row"]
+    docs = spark.createDataFrame([(1, "see the quick brown fox jumps over the lazy dog near it", *names), (2, "a\nb", *names)],
+                                 ", ".join(["doc_id long, text string", *[f"`{n}` string" for n in names]]))
+
+    def columns(*made):
+        return ["doc_id", "text", *[n for n in names if n.lower() not in made], *made]
+
+    assert decontaminate.mark_contaminated(docs, items).columns == columns("hits", "items")
+    assert line_dedup.drop_common_lines(docs).columns == columns("n_lines", "n_dropped")
+    assert sharding.assign_shards(docs, [1.0]).columns == columns("shard", "slot")
+    kept = decontaminate.remove_contaminated(docs, items).collect()
+    assert [tuple(r) for r in kept] == [(2, "a\nb", *names)]
+    assert line_dedup.drop_common_lines(docs).select("`a.b`", "HITS").distinct().collect() == [("a.b", "HITS")]
 
 
 def test_benchmark_passages(docs, rows, items):

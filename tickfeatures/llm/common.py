@@ -46,7 +46,7 @@ def ascii_lower(text: Column) -> Column:
 
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], size: str, spread: str,
             how: str = "left", max_broadcast: int = MAX_BROADCAST_ROWS,
-            hot_share: float = HOT_SHARE) -> DataFrame:
+            hot_share: float = HOT_SHARE, width: Column | None = None) -> DataFrame:
     """Joins ``table``, which has each key once, to ``rows`` (``how``: left or inner).
 
     ``table`` should be stored, as it is read more than once; its column ``size`` says
@@ -54,8 +54,9 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], size: str, sprea
     few keys that hold a large share of the rows are broadcast, and their rows are dealt
     out by ``spread`` (a column with many values) instead of by the shared key.  For wide
     tables, lower ``max_broadcast`` and raise ``hot_share``: at most its inverse keys are hot.
+    Where rows hold lists, ``width`` is the number of values in a row, and these are counted.
     """
-    n, total = table.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    n, total = table.agg(F.coalesce(F.sum(F.lit(1) if width is None else width), F.lit(0)), F.coalesce(F.sum(size), F.lit(0))).first()
     if n <= max_broadcast:
         return rows.join(F.broadcast(table), keys, how)
     values = [c for c in table.columns if c not in keys]

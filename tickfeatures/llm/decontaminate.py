@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.llm.common import ascii_lower, look_up, read_table, row_keys, stored
+from tickfeatures.llm.common import ascii_lower, look_up, other_columns, read_table, row_keys, stored
 from tickfeatures.operators.dimensions import bounded_broadcast
 
 WINDOW = 10
@@ -87,27 +87,33 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
 
 
+def _marked(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with its ``hits`` and ``items``."""
+    text = F.coalesce(text_col, F.lit(""))
+    found = stored(find_passages(docs, benchmark, id_col, text_col).withColumn("_n", F.lit(1)), "passages")
+    keyed = docs.select(F.struct(*other_columns(docs)).alias("row"),
+                        *[c.alias(n) for n, c in row_keys(id_col, text).items()])
+    joined = look_up(keyed, found, ["_id_hash", "_text_hash"], "_n", "_id_hash", width=F.size("hits") + F.size("items"))
+    return joined.select("row", F.coalesce("hits", F.array().cast("array<int>")).alias("hits"),
+                         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+
+
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``docs`` with ``hits`` and ``items`` as ``find_passages`` gives them, else empty lists.
 
     A null text has no words; an item without words, and an empty benchmark, hit nothing.
-    Repeated rows get the same result each.  Columns already named ``hits`` or ``items``
-    are replaced.
+    Repeated rows get the same result each.  Columns already named ``hits`` or ``items``,
+    in capitals or not, are replaced.
     """
-    text = F.coalesce(text_col, F.lit(""))
-    found = stored(find_passages(docs, benchmark, id_col, text_col).withColumn("_n", F.lit(1)), "passages")
-    others = [c for c in docs.columns if c not in ("hits", "items")]
-    keyed = docs.select(*others, *[c.alias(n) for n, c in row_keys(id_col, text).items()])
-    joined = look_up(keyed, found, ["_id_hash", "_text_hash"], "_n", "_id_hash")
-    return joined.select(*others, F.coalesce("hits", F.array().cast("array<int>")).alias("hits"),
-                         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("hits", "items")]
+    return _marked(docs, benchmark, id_col, text_col).select(*others, "hits", "items")
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no passage of the benchmark."""
-    return mark_contaminated(docs, benchmark, id_col, text_col).where(F.size("hits") == 0).select(*docs.columns)
+    return _marked(docs, benchmark, id_col, text_col).where(F.size("hits") == 0).select("row.*")
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.llm.common import ascii_lower, look_up, read_table, row_keys, stored
+from tickfeatures.llm.common import ascii_lower, look_up, other_columns, read_table, row_keys, stored
 
 FAN_IN = 4
 MIN_DOCS = 10
@@ -80,7 +80,7 @@ def _merge(runs: list[DataFrame]) -> DataFrame:
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str = "doc_id",
-                      text_col: str = "text", runs: LineRuns | None = None) -> DataFrame:
+                      text_col: str = "text", runs: LineRuns | None = None, max_share: float = 1.0) -> DataFrame:
     """``docs`` without the lines that at least ``min_docs`` documents hold, and with
     ``n_lines`` (before dropping) and ``n_dropped``.
 
@@ -88,7 +88,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str = "
     also says whether a line's first document keeps it; rows that share that id all do.
     A null or empty text is one empty line and becomes an empty text.  A line repeated in
     one document counts once, a repeated row counts each time, and lines of white space
-    only always stay.  Columns already named ``n_lines`` or ``n_dropped`` are replaced.
+    only always stay.  A text that would lose more than ``max_share`` of its characters keeps
+    all its lines.  Columns already named ``n_lines`` or ``n_dropped``, in capitals or not, are replaced.
     """
     runs = runs or LineRuns()
     lines = stored(hashed_lines(docs, id_col, text_col, runs.keep_first), "hashed-lines")
@@ -101,17 +102,21 @@ def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str = "
     dropped = hits.groupBy("_id_hash", "_text_hash").agg(F.collect_set("at").alias("_dropped"))
 
     text = F.coalesce(text_col, F.lit(""))
-    others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    found = docs.select(*others, *[c.alias(n) for n, c in row_keys(id_col, text).items()]).join(
+    found = docs.select(F.struct(*other_columns(docs)).alias("row"), text.alias("_text"),
+                        *[c.alias(n) for n, c in row_keys(id_col, text).items()]).join(
         dropped, ["_id_hash", "_text_hash"], "left")
-    split = found.withColumn("_lines", F.split(text, "\n"))
+    split = found.withColumn("_lines", F.split("_text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
     rest = F.array_join(F.transform(kept, lambda at: F.get("_lines", at)), "\n")
-    new_text = F.when(F.col("_dropped").isNull(), text).otherwise(rest)
+    split = split.withColumn("_rest", F.when(F.col("_dropped").isNotNull(), rest))
+    if max_share < 1:
+        is_copy = F.length("_rest") < F.length("_text") * F.lit(1 - max_share)
+        split = split.withColumn("_rest", F.when(~is_copy, F.col("_rest")))
     return split.select(
-        *[new_text.alias(c) if c == text_col else F.col(c) for c in others],
+        *[F.coalesce("_rest", "_text").alias(c) if c == text_col else F.col("row")[c].alias(c)
+          for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")],
         F.size("_lines").cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.when(F.col("_rest").isNull(), 0).otherwise(F.size("_dropped")).cast("long").alias("n_dropped"))
 
 
 def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickfeatures.llm.common import read_table, stored
+from tickfeatures.llm.common import other_columns, quoted, read_table, stored
 
 N_SHARDS = 40
 # Bytes that a stored record needs besides its text.
@@ -43,9 +43,9 @@ def assign_shards(docs: DataFrame, weights: list[float], key_col: str = "doc_id"
     per_group = ROWS_PER_SLOT_GROUP * len(weights)
     groups = -(-docs.count() // per_group) or 1
     # Hashing the other columns too spreads a key that many rows share.
-    plain = [F.col(c) for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))]
+    plain = [F.col(quoted(c)) for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))]
     placed = docs.select(
-        F.struct(*[c for c in docs.columns if c not in ("shard", "slot")]).alias("row"),
+        F.struct(*other_columns(docs, "shard", "slot")).alias("row"),
         F.col(key_col).alias("key"), rendezvous_shard(F.col(key_col), weights).alias("shard"),
         F.pmod(F.xxhash64(*plain), F.lit(groups)).alias("part"))
     rank = F.row_number().over(Window.partitionBy("shard", "part").orderBy("key"))
