@@ -8,25 +8,28 @@ written as Parquet and read again, so a lost executor never reaches back further
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickfeatures.llm import decontaminate, language_id, line_dedup, near_dedup, sentencepiece
-from tickfeatures.llm.common import read_table, stored
+from tickfeatures.llm.common import other_columns, read_table, stored
+
+
+# A document of which common lines make up more than this is a copy of others as a whole.
+# It keeps its lines, so that the search for near duplicates finds it.
+MAX_SHARE_OF_COMMON_LINES = 0.7
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    found = language_id.identify_languages(docs, language_id.labelled_samples(docs))
-    rejected = found.where(F.col("lang_pred") == language_id.UNKNOWN).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    """Documents whose language can be told, with the language filled in where it was not
+    given; those without a letter go.  If no document has a language, all stay as they are."""
+    return language_id.fill_languages(docs, language_id.labelled_samples(docs))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that many of them share.  Each such line stays in the
-    document of smallest id, so that no text is lost; documents left without text go."""
-    rest = line_dedup.drop_common_lines(docs, runs=line_dedup.LineRuns(keep_first=True))
-    emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(line_dedup.WHITE_SPACE)) == "")
-    return rest.where(~emptied).select(*docs.columns)
+    document of smallest id, so that no text is lost."""
+    return line_dedup.drop_common_lines(docs, runs=line_dedup.LineRuns(keep_first=True),
+                                        max_share=MAX_SHARE_OF_COMMON_LINES).select(
+        *other_columns(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
