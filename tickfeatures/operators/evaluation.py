@@ -6,6 +6,9 @@ partitioning or reruns (unlike ``rand()`` or ``randomSplit``).
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import numpy as np
 from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,6 +110,53 @@ def average_members(folds: list[DataFrame], key: str = "row_id", value: str = "p
     return average_columns(joined, names, value).select(key, value)
 
 
+def blend_errors(rows: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """``model``, ``fold``, ``n`` and ``rmspe`` for every member column of ``rows`` and for their
+    weighted sum (``blend``), per fold and, with fold NULL, pooled over all rows."""
+    models = blend(rows.where(usable()), weights, "blend")
+    long = models.select("fold", "target", F.explode(F.create_map(
+        *[part for m in [*weights, "blend"] for part in (F.lit(m), F.col(m))])).alias("model", "prediction"))
+    each = F.explode(F.array(F.col("fold"), F.lit(None).cast("int"))).alias("fold")
+    return long.select("model", "target", "prediction", each).groupBy("model", "fold").agg(
+        F.count(F.lit(1)).alias("n"), rmspe("target", "prediction").alias("rmspe"))
+
+
+def lowest_on_simplex(gram: np.ndarray) -> np.ndarray:
+    """The weights w, none negative and summing to 1, with the lowest w' ``gram`` w.
+
+    Of the members with a positive weight in the solution, all have the same slope; so every
+    subset of members is solved for equal slopes, and the best solution without a negative
+    weight wins.  Meant for a handful of members.
+    """
+    n = len(gram)
+    best = min(np.eye(n), key=lambda w: w @ gram @ w)
+    for size in range(2, n + 1):
+        for chosen in map(list, combinations(range(n), size)):
+            system = np.block([[gram[np.ix_(chosen, chosen)], np.ones((size, 1))], [np.ones((1, size)), np.zeros((1, 1))]])
+            solved = np.linalg.lstsq(system, np.append(np.zeros(size), 1.0), rcond=None)[0][:size]
+            if (solved >= 0).all() and abs(solved.sum() - 1) < 1e-6:
+                w = np.zeros(n)
+                w[chosen] = solved / solved.sum()
+                best = min(best, w, key=lambda v: v @ gram @ v)
+    return best
+
+
+def fit_weights(rows: DataFrame, members: list[str]) -> DataFrame:
+    """``model``, ``weight``, ``rmspe`` and ``blend_rmspe``: the blend of the member columns of ``rows``
+    with the lowest RMSPE.  As the weights sum to 1, the blend's relative error is the
+    weighted sum of the members' errors, and one aggregate of their products has all that is needed."""
+    off = {m: (F.col("target") - F.col(m)) / F.col("target") for m in members}
+    products = rows.where(usable()).agg(*[F.avg(off[a] * off[b]) for a in members for b in members]).first()
+    spark = rows.sparkSession
+    schema = "model string, weight double, rmspe double, blend_rmspe double"
+    if products[0] is None:
+        return spark.createDataFrame([], schema)
+    gram = np.array(products, dtype="float64").reshape(len(members), -1)
+    weights = lowest_on_simplex(gram)
+    lowest = float(np.sqrt(weights @ gram @ weights))
+    return spark.createDataFrame([(m, float(w), float(np.sqrt(gram[i, i])), lowest)
+                                  for i, (m, w) in enumerate(zip(members, weights))], schema)
+
 
 class RmspeEvaluator(Evaluator):
     """RMSPE as a ``pyspark.ml`` evaluator (smaller is better).  Rows with a zero or
