@@ -1,6 +1,7 @@
 """Single operators checked against values worked out by hand."""
 
 import math
+import statistics
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickfeatures.functions.columns import segment
 from tickfeatures.functions.stats import adjusted_skew, rmse, rmspe
+from tickfeatures.operators import bucket_stats
 from tickfeatures.operators.evaluation import BLEND_WEIGHTS, assign_folds, blend_members, cv_summary
 from tickfeatures.operators.scaling import (
     fit_minmax,
@@ -17,6 +19,7 @@ from tickfeatures.operators.scaling import (
     minmax_transform,
     quantile_transform,
 )
+from tickfeatures.operators.series import TRADE
 
 
 def test_segment(spark):
@@ -124,3 +127,41 @@ def test_csv_labels_read_with_declared_types(spark, tmp_path):
     rows = read_csv_table(spark, str(path), "train_targets").collect()
     assert rows[0]["stock_id"] == 0 and rows[0]["target"] == pytest.approx(0.004)
     assert rows[1]["target"] is None
+
+
+@pytest.mark.parametrize("together", [5, 40, 10**9])
+def test_a_bucket_is_compared_with_the_one_before_it_across_ranges(spark, monkeypatch, together):
+    monkeypatch.setattr(bucket_stats, "TIMES_TOGETHER", together)
+    # Made up for the test: a stock whose buckets are far apart, some of them without a first half.
+    rows = [(1, t, 0, (t // 5) % 2, 1, None, 2.0, t / 10) for t in (-5, 0, 5, 10, 15, 200, 205, 900)] + [(2, 5, 0, 0, 1, None, None, 4.0)]
+    halves = spark.createDataFrame(rows, ", ".join([
+        "stock_id long, time_id int", *[f"`_seg_{k}_rows` long" for k in (-1, 0, 1)],
+        *[f"`_seg_{k}_log_return_rv` double" for k in (-1, 0, 1)]]))
+    found = bucket_stats.rv_change(halves, TRADE, ("log_return",)).collect()
+    change = {(r.stock_id, r.time_id): r.trade_log_return_rv_diff for r in found}
+    want, before = {(2, 5): None}, None
+    for _, t, _, has_first, _, _, first, second in rows[:-1]:
+        previous = first if has_first else before
+        want[1, t] = None if previous is None else pytest.approx(second - previous)
+        before = second
+    assert change == want and len(found) == len(rows)
+
+
+@pytest.mark.parametrize("n_quantiles", [1, 7, 2000])
+def test_quantiles_are_exact(spark, n_quantiles):
+    rng = np.random.default_rng(4)
+    columns = {"smooth": rng.normal(size=900), "zeros": np.where(rng.random(900) < 0.6, 0.0, rng.random(900)),
+               "one": [3.0] + [None] * 899, "same": [2.5] * 900, "none": [None] * 900, "two": [1.0, 4.0] + [float("nan")] * 898}
+    rows = [tuple(None if v is None else float(v) for v in row) for row in zip(*columns.values())]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns))
+    fitted = {r.feature: r.quantiles for r in fit_quantiles(df, list(columns), n_quantiles).collect()}
+    for c, values in columns.items():
+        x = np.array([v for v in values if v is not None and v == v], dtype="float64")
+        want = np.quantile(x, np.linspace(0, 1, min(n_quantiles, len(x)))) if len(x) else []
+        assert np.allclose(fitted[c], want, rtol=1e-12) and len(fitted[c]) == len(want), c
+
+
+def test_inverse_normal_cdf_over_its_whole_range():
+    u = np.concatenate([np.logspace(-300, -1, 60), np.linspace(0.05, 0.95, 50), 1 - np.logspace(-15, -2, 30)])
+    assert np.allclose(inverse_normal_cdf(u), [statistics.NormalDist().inv_cdf(x) for x in u], rtol=1e-13, atol=1e-15)
+    assert np.isnan(inverse_normal_cdf(np.array([np.nan]))).all()

@@ -18,6 +18,8 @@ from tickfeatures.operators.ordered import CHUNK, CHUNK_SECONDS, _p
 from tickfeatures.operators.series import TickKind
 
 SEGMENTS = (-1, 0, 1)
+# Width of the ranges of time ids in which a stock's buckets are put in order.
+TIMES_TOGETHER = 5_000
 
 
 def _q(name: str) -> str:
@@ -119,7 +121,7 @@ def bucket_aggregates(
 
 
 def rv_change(per_bucket: DataFrame, kind: TickKind, series: tuple[str, ...] | None = None,
-              within_bucket: bool = False) -> DataFrame:
+              within_bucket: bool = False, ticks: DataFrame | None = None) -> DataFrame:
     """Adds ``{prefix}_{series}_rv_diff`` and ``_rv_pct_change`` for the second half.
 
     The second half's volatility is compared with the group just before it, in the
@@ -128,22 +130,40 @@ def rv_change(per_bucket: DataFrame, kind: TickKind, series: tuple[str, ...] | N
     bucket.  ``within_bucket=True`` never looks at another bucket and gives NULL
     instead.  Both values are NULL for buckets without a second-half group.
 
-    The cross-bucket step is a window over per-bucket rows of one stock, so its size
-    is the stock's number of buckets, independent of how many ticks it has.
+    A stock's buckets are put in order within ranges of time ids (see ``_in_ranges``).  ``ticks``, if
+    given, are the rows that the buckets were made from: their keys are quicker to read.
     """
     series = tuple(kind.differenced_names) if series is None else series
-    w = Window.partitionBy("stock_id").orderBy("time_id")
+    names = per_bucket.columns
+    if not within_bucket:
+        per_bucket = _in_ranges(per_bucket, per_bucket if ticks is None else ticks)
+    w = Window.partitionBy("stock_id", "_range").orderBy("time_id")
     exists = {k: F.col(f"_seg_{k}_rows") > 0 for k in SEGMENTS}
     out = []
     for s in series:
         h = {k: F.col(f"_seg_{k}_{s}_rv") for k in SEGMENTS}
         last_group = F.when(exists[1], h[1]).when(exists[0], h[0]).otherwise(h[-1])
-        within = F.when(exists[0], h[0]).when(exists[-1], h[-1])
-        if within_bucket:
-            prev = within
-        else:
-            prev = F.when(exists[0] | exists[-1], within).otherwise(F.lag(last_group).over(w))
-        diff = F.when(exists[1], h[1] - prev)
-        out.append(diff.alias(f"{kind.prefix}_{s}_rv_diff"))
+        prev = F.when(exists[0], h[0]).when(exists[-1], h[-1])
+        if not within_bucket:
+            prev = F.when(exists[0] | exists[-1], prev).otherwise(F.lag(last_group).over(w))
+        out.append(F.when(exists[1], h[1] - prev).alias(f"{kind.prefix}_{s}_rv_diff"))
         out.append(F.when(exists[1], (h[1] - prev) / (prev + F.lit(1e-6))).alias(f"{kind.prefix}_{s}_rv_pct_change"))
-    return per_bucket.select("*", *out)
+    if within_bucket:
+        return per_bucket.select(*names, *out)
+    return per_bucket.select(*names, "_is_guest", *out).where(~F.col("_is_guest")).drop("_is_guest")
+
+
+def _in_ranges(per_bucket: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The buckets with ``_range``, the range of ``TIMES_TOGETHER`` time ids that they lie in.
+
+    The last bucket of each range is also a guest (``_is_guest``) in the stock's next range, where
+    it comes first: every bucket then has its predecessor in its own range, and a stock's
+    buckets are spread over as many tasks as it has ranges.
+    """
+    own = F.floor(F.col("time_id") / F.lit(TIMES_TOGETHER))
+    ends = ticks.groupBy("stock_id", own.alias("_own")).agg(F.max("time_id").alias("time_id"))
+    following = F.lead("_own").over(Window.partitionBy("stock_id").orderBy("_own"))
+    ends = ends.select("stock_id", "time_id", following.alias("_next")).where("_next is not null")
+    placed = per_bucket.join(ends, list(BUCKET_KEYS), "left")
+    return placed.withColumn("_range", F.explode(F.array_compact(F.array(own, F.col("_next"))))).withColumn(
+        "_is_guest", F.col("_range") != own)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfeatures.functions.stats import adjusted_skew
+from tickfeatures.operators.dimensions import has_few_rows
 
 # The eight volatility columns summarised across stocks and across time.
 CONTEXT_COLUMNS = (
@@ -71,9 +72,13 @@ def with_context(rows: DataFrame, columns=CONTEXT_COLUMNS, stats=CONTEXT_STATS)
 
     The statistics are computed from ``rows`` themselves, so a row's context depends
     on the other rows of the same table (the whole training set, or the scoring batch).
+    The statistics per stock are broadcast if there are few enough stocks, so that the
+    rows are not shuffled by stock.
     """
     by_time = context_stats(rows, "time_id", columns, stats)
     by_stock = context_stats(rows, "stock_id", columns, stats)
+    if has_few_rows(rows.select("stock_id").distinct()):
+        by_stock = F.broadcast(by_stock)
     return rows.join(by_time, "time_id", "left").join(by_stock, "stock_id", "left")
 
 

@@ -15,12 +15,13 @@ MAX_BROADCAST_ROWS = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    return F.broadcast(df) if has_few_rows(df, max_rows) else df
 
-    The count reads at most ``max_rows + 1`` rows, so the check itself is bounded.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def has_few_rows(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; counts no more than one beyond them."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def stock_vocabulary(book: DataFrame) -> DataFrame:
@@ -37,4 +38,4 @@ def stock_vocabulary(book: DataFrame) -> DataFrame:
 
 def index_stocks(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Adds ``stock_id_idx``; NULL for a stock outside the vocabulary."""
-    return df.join(vocabulary, "stock_id", "left")
+    return df.join(bounded_broadcast(vocabulary), "stock_id", "left")

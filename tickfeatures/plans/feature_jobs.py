@@ -113,7 +113,7 @@ def half_bucket_rv(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rv_change(ticks: DataFrame, kind: TickKind, series: tuple[str, ...]) -> DataFrame:
     partials = second_partials(ticks, kind, spec=())
     per_bucket = bucket_aggregates(partials, kind, spec=(), tails=(), segment_series=series)
-    changed = rv_change(per_bucket, kind, series)
+    changed = rv_change(per_bucket, kind, series, ticks=ticks)
     names = [f"{kind.prefix}_{s}_rv_{k}" for s in series for k in ("diff", "pct_change")]
     return changed.where(F.col("_seg_1_rows") > 0).select(*K, *names)
 

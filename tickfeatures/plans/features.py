@@ -45,7 +45,7 @@ def _aggregated(ticks: DataFrame, kind: TickKind, tails, within_bucket: bool) ->
     partials = second_partials(ticks, kind)
     returns = tuple(s for s in kind.differenced_names if s.startswith("log_return"))
     per_bucket = bucket_aggregates(partials, kind, tails=tails, segment_series=returns)
-    return rv_change(per_bucket, kind, returns, within_bucket=within_bucket)
+    return rv_change(per_bucket, kind, returns, within_bucket=within_bucket, ticks=ticks)
 
 
 def book_features(book: DataFrame, tails=DEFAULT_TAILS, within_bucket: bool = False) -> DataFrame:
