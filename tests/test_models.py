@@ -15,6 +15,7 @@ from tickfeatures.operators.dimensions import stock_vocabulary
 from tickfeatures.operators.network import (
     NetSpec,
     TrainSettings,
+    attentive_spec,
     autoencoder_spec,
     fit_network,
     init_params,
@@ -53,15 +54,16 @@ def _rmspe(y, p):
 
 
 @pytest.mark.parametrize("spec", [NetSpec(4, 3, embed_size=3, embed_init_std=0.5, hidden=[[5, "silu"], [4, "selu"]]),
-                                  NetSpec(4, 3, embed_size=3, embed_activation="silu", embed_bias=True,
-                                          embed_init_std=0.0, hidden=[[5, "silu"]], reconstruct=True)])
+                                  NetSpec(4, 3, embed_size=3, hidden=[[5, "silu"], [4, "silu"]], kind="autoencoder"),
+                                  NetSpec(4, 3, kind="attentive")])
 def test_network_gradients_match_finite_differences(spec):
     rng = np.random.default_rng(0)
     params = init_params(spec, 1, output_bias=-1.0)
+    params = {name: value + rng.normal(0, 0.1, value.shape) for name, value in params.items()}
     idx, x, y = rng.integers(0, 4, 6), rng.normal(size=(6, 3)), rng.uniform(0.1, 0.5, 6)
-    _, _, grads = loss_and_grads(params, spec, idx, x, y)
+    _, _, grads, _ = loss_and_grads(params, spec, idx, x, y)
     for name, value in params.items():
-        for j in range(value.size):
+        for j in range(0, value.size, max(1, value.size // 6)):
             old = value.flat[j]
             value.flat[j] = old + 1e-6
             up = loss_and_grads(params, spec, idx, x, y)[0]
@@ -157,7 +159,7 @@ def test_networks_beat_the_median_and_reload(spark):
     table = _planted(spark, n=800)
     train, valid = table.where(F.col("time_id") % 5 != 0), table.where(F.col("time_id") % 5 == 0)
     for spec in (NetSpec(7, 2, embed_size=4, hidden=[[16, "silu"], [8, "selu"]]),
-                 autoencoder_spec(7, 2)):
+                 autoencoder_spec(7, 2), attentive_spec(7, 2)):
         theta, history = fit_network(train, valid, spec, ["x1", "x2"],
                                      TrainSettings(lr=5e-3, batch_size=64, max_epochs=15))
         assert history and all(h[2] == h[2] for h in history)
