@@ -24,7 +24,14 @@ from tickfeatures.operators.network import (
     predict_network,
     save_network,
 )
-from tickfeatures.operators.trees import TreeSettings, _learner, cross_fit_trees, predict_trees
+from tickfeatures.operators.trees import (
+    TreeSettings,
+    _learner,
+    assemble,
+    cross_fit_trees,
+    first_trees,
+    predict_trees,
+)
 from tickfeatures.plans.feature_jobs import load_train_targets
 from tickfeatures.plans.model_jobs import (
     target_feature_importance_by_fold,
@@ -88,9 +95,17 @@ def test_trees_beat_the_median_and_reload(spark):
     assert sorted(gains.feat) == ["stock_id_idx", "x1", "x2"] and gains.feat[0] == "x1"
 
 
-def test_held_back_rows_decide_the_number_of_trees(spark):
-    learner = _learner(TreeSettings(), 7, 1.0)
-    assert learner.getMaxIter() >= 2500 and learner.getValidationIndicatorCol() == "held_back"
+def test_the_first_trees_of_a_model_and_their_errors(spark):
+    data = assemble(_planted(spark), ["x1", "x2"], {"x1": 0.0, "x2": 0.0}, 7, ["target"])
+    data = data.withColumn("residual", F.log("target")).withColumn("weight", F.rand(3) + F.lit(0.1)).cache()
+    model = _learner(TreeSettings(max_iter=4, max_depth=2, step_size=0.3), 7, 600.0).fit(data)
+    errors = model.evaluateEachIteration(data, "squared")
+    for n in (1, 3, 4):
+        shorter = first_trees(model, n)
+        assert shorter.getNumTrees == n and shorter.treeWeights == model.treeWeights[:n]
+        off = F.col("residual") - F.col("p")
+        error = shorter.setPredictionCol("p").transform(data).agg(F.sum(F.col("weight") * off * off) / F.sum("weight")).first()[0]
+        assert errors[n - 1] == pytest.approx(error)
 
 
 @pytest.fixture(scope="module")
