@@ -66,6 +66,20 @@ def test_common_lines(docs, rows):
     assert {r.doc_id: r.text for r in found} == brute_force.without_common_lines(rows, 10)
 
 
+def test_common_lines_of_later_tables(spark):
+    """Lines known to be common are not counted again, and rare ones add up over tables."""
+    runs = line_dedup.LineRuns(min_docs=4)
+    lines = {"often": 30, "rare": 2, "once": 1}
+    first = spark.createDataFrame([(i, "\n".join(k for k, n in lines.items() if i < n)) for i in range(30)], "doc_id long, text string")
+    kept = line_dedup.drop_common_lines(first, runs=runs).collect()
+    assert {r.doc_id: r.text for r in kept if r.text} == {0: "rare\nonce", 1: "rare"}
+    second = spark.createDataFrame([(i, "rare\nOFTEN\nonce") for i in range(40, 42)], "doc_id long, text string")
+    kept = line_dedup.drop_common_lines(second, runs=runs).collect()
+    assert {r.doc_id: r.text for r in kept} == {40: "once", 41: "once"}
+    counted = {r.n_docs for r in runs.common().collect()}
+    assert 4 in counted and all(n < 32 for n in counted)
+
+
 def test_many_copies_leave_one_text_and_no_fragment(spark):
     lines = [" ".join(f"word{i}x{k}" for k in range(30)) for i in range(4)]
     copies = [(i, "\n".join([*lines, f"own{i} line"])) for i in range(3, 15)]
@@ -143,6 +157,16 @@ def test_pieces_give_the_text_back(docs, rows):
     assert {r.doc_id: r.pieces for r in both} == again
 
 
+def test_pieces_of_a_long_text_without_spaces(spark):
+    # Made up for the test: characters of one to four bytes, so that cuts fall inside some of them.
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("abcdeé中😀", k=n)) for n in (300, 1_030, 400_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = sentencepiece.default_model()
+    both = sentencepiece.decode(sentencepiece.encode(docs, model), model).collect()
+    assert {r.doc_id: r.decoded for r in both} == dict(enumerate(texts))
+
+
 def test_shards(docs):
     placed = sharding.assign_shards(docs.union(docs), [1.0, 2.0, 1.0]).toPandas()
     for _, slots in placed.groupby("shard").slot:

@@ -2,9 +2,10 @@
 
 Line counts live in levelled sorted runs, like a log-structured merge tree: every batch
 of documents adds one run of (line hash, documents), and when a level has collected
-``FAN_IN`` runs they are merged into one run of the next level.  Documents are then
-merge-anti-joined with the lines that reached the threshold.  Lines are compared by a
-64-bit hash of the line without white space at its ends and with A to Z in lower case.
+``FAN_IN`` runs they are merged into one run of the next level.  A new batch is first
+anti-joined with the merged runs' common lines: those are decided and need no more
+counting, so the most frequent lines stop taking part.  Lines are compared by a 64-bit
+hash of the line without white space at its ends and with A to Z in lower case.
 """
 
 from __future__ import annotations
@@ -38,13 +39,16 @@ def hashed_lines(docs: DataFrame, id_col: str, text_col: str, with_id: bool = Fa
 
 
 class LineRuns:
-    """Documents counted for each line hash, in levelled sorted runs.
+    """Documents counted for each line hash, in levelled sorted runs; a line is common once
+    ``min_docs`` documents hold it, and is not counted further.
 
     With ``keep_first`` the runs also hold each line's smallest document id, and that
-    document keeps the line however many others share it.
+    document keeps the line however many others share it.  Common lines then stay in
+    later batches, as these may hold a smaller id.
     """
 
-    def __init__(self, keep_first: bool = False) -> None:
+    def __init__(self, min_docs: int = MIN_DOCS, keep_first: bool = False) -> None:
+        self.min_docs = min_docs
         self.keep_first = keep_first
         self.levels: list[list[DataFrame]] = [[]]
 
@@ -57,7 +61,12 @@ class LineRuns:
             F.count(F.lit(1)).alias("n_docs"), *[F.min(c).alias(c) for c in first])
         runs = stored(counts.sortWithinPartitions("batch", "line"), "line-runs")
         for batch in range(batches):
-            self.levels[0].append(runs.where(F.col("batch") == batch).drop("batch"))
+            run = runs.where(F.col("batch") == batch).drop("batch")
+            merged = [] if self.keep_first else [r for level in self.levels[1:] for r in level]
+            if merged:
+                decided = reduce(DataFrame.unionAll, merged).where(F.col("n_docs") >= self.min_docs)
+                run = run.join(decided, "line", "left_anti")
+            self.levels[0].append(run)
             self._compact()
 
     def _compact(self) -> None:
@@ -69,9 +78,10 @@ class LineRuns:
                 self.levels[level + 1].append(merged)
                 self.levels[level] = []
 
-    def common(self, min_docs: int) -> DataFrame:
-        """The lines found in at least ``min_docs`` documents of all batches."""
-        return _merge([run for runs in self.levels for run in runs]).where(F.col("n_docs") >= min_docs)
+    def common(self) -> DataFrame:
+        """The lines found in at least ``min_docs`` documents of all batches.  Their
+        ``n_docs`` leaves out the documents added after a line was known to be common."""
+        return _merge([run for runs in self.levels for run in runs]).where(F.col("n_docs") >= self.min_docs)
 
 
 def _merge(runs: list[DataFrame]) -> DataFrame:
@@ -84,17 +94,18 @@ def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str = "
     """``docs`` without the lines that at least ``min_docs`` documents hold, and with
     ``n_lines`` (before dropping) and ``n_dropped``.
 
-    ``runs`` may hold the lines of earlier tables; those of ``docs`` are added to it.  It
-    also says whether a line's first document keeps it; rows that share that id all do.
+    ``runs`` may hold the lines of earlier tables; those of ``docs`` are added to it.  Its
+    own ``min_docs`` then counts, and it says whether a line's first document keeps it;
+    rows that share that id all do.
     A null or empty text is one empty line and becomes an empty text.  A line repeated in
     one document counts once, a repeated row counts each time, and lines of white space
     only always stay.  A text that would lose more than ``max_share`` of its characters keeps
     all its lines.  Columns already named ``n_lines`` or ``n_dropped``, in capitals or not, are replaced.
     """
-    runs = runs or LineRuns()
+    runs = runs or LineRuns(min_docs)
     lines = stored(hashed_lines(docs, id_col, text_col, runs.keep_first), "hashed-lines")
     runs.add(lines, BATCHES)
-    common = stored(runs.common(min_docs), "common-lines")
+    common = stored(runs.common(), "common-lines")
     places = lines.select("_id_hash", "_text_hash", F.posexplode("lines").alias("at", "line"))
     hits = look_up(places.where("line is not null"), common, ["line"], "n_docs", "_id_hash", "inner")
     if runs.keep_first:

@@ -7,6 +7,8 @@ pieces.  Bytes without a piece of their own are kept as byte pieces.
 
 No piece goes over the end of a word into the space after it, so the lattice falls
 apart at these places, and the part of each distinct word is filtered once for a block of texts.
+A word of more than ``LONG_WORD`` bytes (text without spaces) is cut into parts of about that
+size, which are filtered side by side; no piece goes over such a cut.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfeatures.llm.common import read_table
-from tickfeatures.llm.words import BYTE_CODES, mix, SpanHashes, text_blocks
+from tickfeatures.llm.words import Block, BYTE_CODES, mix, SpanHashes, text_blocks
 from tickfeatures.session import ship_package
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -33,6 +35,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SHARPNESS = 1.0
 # Texts are encoded in blocks of about this size, which bounds the lattices in memory.
 BLOCK_BYTES = 1 << 19
+LONG_WORD = 1024
 # Numbers that keep apart the draws within a word, and the words of a text.
 STEPS = np.random.default_rng(5).integers(0, 1 << 63, 1 << 16, dtype=np.uint64)
 PLACE = np.uint64(0xE7037ED1A0B428DB)
@@ -157,23 +160,52 @@ class Lattice:
         return np.concatenate(drawn[::-1])[order], np.bincount(np.concatenate(owners), minlength=len(words))
 
 
+def word_starts(block: Block) -> np.ndarray:
+    """Where the words of the block begin, each with the spaces before it, and the parts of long
+    words.  A part begins with a whole character."""
+    space = block.data == 32
+    begins = np.zeros(len(space), bool)
+    begins[1:] = space[1:] & ~space[:-1]
+    begins[block.offsets[:-1][block.offsets[:-1] < len(space)]] = True
+    starts = np.flatnonzero(begins)
+    stops = np.append(starts[1:], len(space))
+    for i in np.flatnonzero(stops[:len(starts)] - starts > LONG_WORD):
+        # The last three bytes are left out, so that moving a cut cannot leave the word.
+        cuts = np.arange(starts[i] + LONG_WORD, stops[i] - 3, LONG_WORD)
+        for _ in range(3):
+            cuts += block.data[cuts] & 0xC0 == 0x80
+        begins[cuts] = True
+    return np.flatnonzero(begins)
+
+
+def sampled_words(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, stops: np.ndarray,
+                  seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of all words in order, and how many each has.  A text longer than a block is
+    done in slices of the block's size, so its lattices are never in memory together."""
+    pieces, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    edges = np.append(np.searchsorted(starts, np.arange(0, len(data), BLOCK_BYTES)), len(starts))
+    for low, high in zip(edges[:-1], edges[1:]):
+        if low < high:
+            begin = starts[low]
+            part, at, to = data[begin:stops[high - 1]], starts[low:high] - begin, stops[low:high] - begin
+            _, example, word = np.unique(SpanHashes(BYTE_CODES[part]).hashes(at, to), return_index=True, return_inverse=True)
+            found, n = Lattice(vocabulary, part, at[example], to[example]).sample(word, seeds[low:high])
+            pieces.append(found)
+            counts.append(n)
+    return np.concatenate(pieces), np.concatenate(counts)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column("text"), BLOCK_BYTES):
-            space = block.data == 32
-            begins = np.zeros(len(space), bool)
-            begins[1:] = space[1:] & ~space[:-1]
-            begins[block.offsets[:-1][block.offsets[:-1] < len(space)]] = True
-            starts = np.flatnonzero(begins)
-            stops = np.append(starts[1:], len(space)) if len(starts) else starts
+            starts = word_starts(block)
+            stops = np.append(starts[1:], len(block.data)) if len(starts) else starts
             first = np.searchsorted(starts, block.offsets)
             text = np.repeat(np.arange(len(block)), np.diff(first))
             rows = batch.slice(block.first, len(block))
             keys = rows.column("seed").to_numpy().view(np.uint64)
             seeds = mix(keys[text] + (np.arange(len(starts)) - first[:-1][text]).astype(np.uint64) * PLACE)
-            hashes = SpanHashes(BYTE_CODES[block.data]).hashes(starts, stops)
-            _, example, word = np.unique(hashes, return_index=True, return_inverse=True)
-            pieces, counts = Lattice(vocabulary, block.data, starts[example], stops[example]).sample(word, seeds)
+            pieces, counts = sampled_words(vocabulary, block.data, starts, stops, seeds)
             offsets = np.concatenate([[0], np.cumsum(counts)])[first].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), rows.column("text"), pa.ListArray.from_arrays(
