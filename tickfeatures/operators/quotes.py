@@ -75,3 +75,8 @@ def snapshot_defects(bucket_seconds: int = BUCKET_SECONDS) -> Column:
         "bid not below ask": bid >= ask,
     }
     return F.array_compact(F.array(*[F.when(is_so, F.lit(reason)) for reason, is_so in found.items()]))
+
+
+def usable_snapshots(book: DataFrame) -> DataFrame:
+    """The snapshots without a defect, copies included."""
+    return book.where(F.size(snapshot_defects()) == 0)
