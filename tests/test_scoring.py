@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tickfeatures.operators.evaluation import blend_errors, fit_weights, lowest_on_simplex
+from tickfeatures.operators.intervals import ratio_range
 from tickfeatures.operators.scoring import FoldModels, score
 from tickfeatures.plans import model_jobs
 from tickfeatures.sources.versions import new_version, publish, published_version
@@ -107,3 +108,22 @@ def test_blend_errors_add_up(spark):
         assert (folds.n * folds.rmspe**2).sum() == pytest.approx((pooled.n * pooled.rmspe**2).iloc[0])
     wide = found.fillna({"fold": -1}).pivot(index="fold", columns="model", values="rmspe")
     assert (wide.blend <= sum(w * wide[m] for m, w in weights.items()) + 1e-12).all()
+
+
+@pytest.mark.parametrize("n", [1, 7, 19, 500])
+def test_nine_of_ten_true_values_are_in_range(spark, n):
+    rng = np.random.default_rng(n)
+    predictions = rng.uniform(0.001, 0.01, n)
+    # Made up for the test: true values in steps, so that some ratios are equal.
+    ratios = np.sort(rng.integers(1, 200, n) / 64)
+    rows = [(float(p * r), float(p)) for p, r in zip(predictions, ratios)] + [(1.0, 0.0), (1.0, -1.0)]
+    found = ratio_range(spark.createDataFrame(rows, "target double, prediction double").repartition(5))
+    low, high = ratios[max(1, (n + 1) // 20) - 1], ratios[min(n, -(-19 * (n + 1) // 20)) - 1]
+    assert (found.lower, found.upper) == (pytest.approx(low), pytest.approx(high)) and found.coverage >= 0.9
+    row = found.around(spark.createDataFrame([(2.0,)], "target double")).first()
+    assert (row.lower, row.upper) == (2 * found.lower, 2 * found.upper)
+
+
+def test_no_range_without_held_out_predictions(spark):
+    none = spark.createDataFrame([], "target double, prediction double")
+    assert ratio_range(none).around(spark.createDataFrame([(2.0,)], "target double")).first() == (2.0, None, None, None)
