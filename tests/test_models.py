@@ -128,6 +128,11 @@ def test_tree_job_beats_the_median(spark, market):
     assert sorted(ranked["rank"]) == list(range(1, 105))
 
 
+def test_trees_with_fewer_rows_than_stocks(spark, sf0001):
+    labels = load_train_targets(spark, sf0001).where("target > 0")
+    assert train_tree_cv(spark, sf0001).count() == labels.count() < 60
+
+
 def test_importance_by_fold_averages_to_the_overall_importance(spark, market):
     by_fold = target_feature_importance_by_fold(spark, market).toPandas()
     for _, fold in by_fold.groupby("fold"):
