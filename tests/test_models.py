@@ -25,11 +25,13 @@ from tickfeatures.operators.network import (
     save_network,
 )
 from tickfeatures.operators.trees import (
+    PART_ROWS,
     TreeSettings,
     _learner,
     assemble,
     cross_fit_trees,
     first_trees,
+    in_parts,
     predict_trees,
 )
 from tickfeatures.plans.feature_jobs import load_train_targets
@@ -95,6 +97,13 @@ def test_trees_beat_the_median_and_reload(spark):
     assert sorted(gains.feat) == ["stock_id_idx", "x1", "x2"] and gains.feat[0] == "x1"
 
 
+def test_tree_rows_lie_in_parts_that_depend_on_their_number_alone(spark):
+    table = _planted(spark, n=60).select("row_id")
+    for n_rows, parts in ((60, 1), (2 * PART_ROWS + 1, 3)):
+        dealt = [in_parts(table.repartition(n), n_rows).rdd.glom().collect() for n in (2, 7)]
+        assert dealt[0] == dealt[1] and len(dealt[0]) == parts
+
+
 def test_the_first_trees_of_a_model_and_their_errors(spark):
     data = assemble(_planted(spark), ["x1", "x2"], {"x1": 0.0, "x2": 0.0}, 7, ["target"])
     data = data.withColumn("residual", F.log("target")).withColumn("weight", F.rand(3) + F.lit(0.1)).cache()
