@@ -136,6 +136,21 @@ def test_benchmark_passages(docs, rows, items):
     assert decontaminate.mark_contaminated(docs, items.limit(0)).where(F.size("hits") > 0).isEmpty()
 
 
+def test_texts_stay_where_they_are_when_passages_are_looked_up(spark, docs, items, tmp_path, monkeypatch):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    moved, look_up = [], decontaminate.look_up
+
+    def shuffled(rows, *args, **kwargs):
+        moved.append(rows)
+        return look_up(rows, *args, **kwargs, max_broadcast=0)
+
+    expected = sorted(decontaminate.benchmark_passages(spark, str(tmp_path)).collect())
+    monkeypatch.setattr(decontaminate, "look_up", shuffled)
+    assert sorted(decontaminate.benchmark_passages(spark, str(tmp_path)).collect()) == expected
+    assert moved[-1].schema["row"].dataType.names == ["doc_id", "n_words"]
+
+
 @pytest.mark.parametrize("anchor_runs", [0, 4, 512])
 def test_repeated_passages(docs, rows, anchor_runs, monkeypatch):
     monkeypatch.setattr(substring_dedup, "ANCHOR_RUNS", anchor_runs)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.llm.common import ascii_lower, look_up, other_columns, read_table, row_keys, stored
+from tickfeatures.llm.common import ascii_lower, look_up, other_columns, quoted, read_table, row_keys, stored
 from tickfeatures.operators.dimensions import bounded_broadcast
 
 WINDOW = 10
@@ -87,11 +87,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
 
 
-def _marked(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each row of ``docs`` as ``row``, with its ``hits`` and ``items``."""
+def _marked(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str,
+            columns: list[str] | None = None) -> DataFrame:
+    """Each row of ``docs`` as ``row``, all of it or the given columns, with its ``hits`` and ``items``."""
     text = F.coalesce(text_col, F.lit(""))
     found = stored(find_passages(docs, benchmark, id_col, text_col).withColumn("_n", F.lit(1)), "passages")
-    keyed = docs.select(F.struct(*other_columns(docs)).alias("row"),
+    carried = other_columns(docs) if columns is None else [F.col(quoted(c)) for c in columns]
+    keyed = docs.select(F.struct(*carried).alias("row"),
                         *[c.alias(n) for n, c in row_keys(id_col, text).items()])
     joined = look_up(keyed, found, ["_id_hash", "_text_hash"], "_n", "_id_hash", width=F.size("hits") + F.size("items"))
     return joined.select("row", F.coalesce("hits", F.array().cast("array<int>")).alias("hits"),
@@ -99,15 +101,17 @@ def _marked(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str) -
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
+                      text_col: str = "text", columns: list[str] | None = None) -> DataFrame:
     """``docs`` with ``hits`` and ``items`` as ``find_passages`` gives them, else empty lists.
 
     A null text has no words; an item without words, and an empty benchmark, hit nothing.
     Repeated rows get the same result each.  Columns already named ``hits`` or ``items``,
-    in capitals or not, are replaced.
+    in capitals or not, are replaced.  ``columns``, if given, are the ones to return: without
+    the texts, finding each document's result moves little.
     """
-    others = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("hits", "items")]
-    return _marked(docs, benchmark, id_col, text_col).select(*others, "hits", "items")
+    kept = docs.columns if columns is None else columns
+    others = [F.col("row")[c].alias(c) for c in kept if c.lower() not in ("hits", "items")]
+    return _marked(docs, benchmark, id_col, text_col, columns).select(*others, "hits", "items")
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -118,10 +122,11 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's words inside benchmark passages, and the items they come from."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    marked = mark_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    marked = mark_contaminated(docs, read_table(spark, data_dir, "benchmark"), columns=["doc_id", "n_words"])
     return marked.select(
-        "doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"),
+        "doc_id", "n_words",
         F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"))
