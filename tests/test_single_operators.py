@@ -12,6 +12,7 @@ from tickfeatures.functions.columns import segment
 from tickfeatures.functions.stats import adjusted_skew, rmse, rmspe
 from tickfeatures.operators import bucket_stats
 from tickfeatures.operators.evaluation import BLEND_WEIGHTS, assign_folds, blend_members, cv_summary
+from tickfeatures.operators.ordered import chunk_width, second_partials
 from tickfeatures.operators.scaling import (
     fit_minmax,
     fit_quantiles,
@@ -34,6 +35,20 @@ def test_adjusted_skew(spark, values, expected):
     assert got == pytest.approx(expected, abs=1e-8) if expected is not None else got is None
 
 
+def test_a_bucket_is_summed_up_in_few_rows(spark):
+    trades = spark.range(60).selectExpr("1L AS stock_id", "5 AS time_id", "CAST(10 * id AS INT) AS seconds_in_bucket",
+                                        "id AS seq", "1.0D + id AS price", "1L AS size", "1L AS order_count")
+    assert second_partials(trades, TRADE).count() == 6
+    for length, n in ((300, 30), (250, 25)):
+        width = chunk_width((length,))
+        found = bucket_stats.bucket_aggregates(second_partials(trades, TRADE, width=width), TRADE, tails=(length,), width=width)
+        tail = bucket_stats.tail_prefix("trade", length)
+        row = found.first()
+        assert row["trade_time_id_count"] == 60 and row[f"{tail}_time_id_count"] == n
+        assert row["trade_price_std"] == pytest.approx(statistics.stdev(range(60)))
+        assert row[f"{tail}_price_std"] == pytest.approx(statistics.stdev(range(n)))
+
+
 def test_rmspe_and_rmse(spark):
     df = spark.createDataFrame([(1.0, 1.1), (2.0, 1.6), (4.0, 4.0)], "y double, p double")
     a, b = df.agg(rmspe("y", "p"), rmse("y", "p")).first()
