@@ -59,6 +59,7 @@ def test_training_that_stops_midway_leaves_the_old_models_in_use(spark, sf0001,
     old = new_version(folder)
     spark.range(1).write.parquet(os.path.join(old, "part"))
     publish(spark, old)
+    versions = len(os.listdir(os.path.join(folder, "versions")))
 
     def stops(*args, **kwargs):
         raise RuntimeError("stopped after the stock numbering was written")
@@ -66,7 +67,7 @@ def test_training_that_stops_midway_leaves_the_old_models_in_use(spark, sf0001,
     monkeypatch.setattr(model_jobs, "cross_fit_trees", stops)
     with pytest.raises(RuntimeError):
         model_jobs.train_tree_cv(spark, sf0001)
-    assert published_version(spark, folder) == old and len(os.listdir(os.path.join(folder, "versions"))) == 2
+    assert published_version(spark, folder) == old and len(os.listdir(os.path.join(folder, "versions"))) == versions + 1
 
 
 def _members(spark, seed):
