@@ -38,7 +38,7 @@ def test_adjusted_skew(spark, values, expected):
 def test_a_bucket_is_summed_up_in_few_rows(spark):
     trades = spark.range(60).selectExpr("1L AS stock_id", "5 AS time_id", "CAST(10 * id AS INT) AS seconds_in_bucket",
                                         "id AS seq", "1.0D + id AS price", "1L AS size", "1L AS order_count")
-    assert second_partials(trades, TRADE).count() == 6
+    assert second_partials(trades, TRADE, width=100).count() == 6
     for length, n in ((300, 30), (250, 25)):
         width = chunk_width((length,))
         found = bucket_stats.bucket_aggregates(second_partials(trades, TRADE, width=width), TRADE, tails=(length,), width=width)
