@@ -49,6 +49,19 @@ def test_a_bucket_is_summed_up_in_few_rows(spark):
         assert row[f"{tail}_price_std"] == pytest.approx(statistics.stdev(range(n)))
 
 
+def test_bucket_rows_are_few_and_a_wild_first_tick_leaves_the_tail_exact(spark):
+    # Invented trades: one huge order early on, then sizes that hardly differ.
+    sizes = [3_000_000_000] + [100 + i % 3 for i in range(59)]
+    trades = spark.createDataFrame([(1, 5, 10 * i, i, 1.0, size, 1) for i, size in enumerate(sizes)],
+                                   "stock_id long, time_id int, seconds_in_bucket int, seq long, price double, size long, order_count long")
+    partials = second_partials(trades, TRADE)
+    assert partials.count() == 6
+    spec = (("size", ("std",)), ("amount", ("std",)))
+    row = bucket_stats.bucket_aggregates(second_partials(trades, TRADE, spec=spec), TRADE, spec=spec).first()
+    assert row["trade_last_300_amount_std"] == pytest.approx(statistics.stdev(sizes[30:]), rel=1e-12)
+    assert row["trade_amount_std"] == pytest.approx(statistics.stdev(sizes), rel=1e-12)
+
+
 def test_rmspe_and_rmse(spark):
     df = spark.createDataFrame([(1.0, 1.1), (2.0, 1.6), (4.0, 4.0)], "y double, p double")
     a, b = df.agg(rmspe("y", "p"), rmse("y", "p")).first()
