@@ -62,6 +62,16 @@ def test_bucket_rows_are_few_and_a_wild_first_tick_leaves_the_tail_exact(spark):
     assert row["trade_amount_std"] == pytest.approx(statistics.stdev(sizes), rel=1e-12)
 
 
+def test_volatility_alone_moves_no_stored_prices(spark):
+    trades = spark.range(9).selectExpr("1L AS stock_id", "5 AS time_id", "CAST(id AS INT) AS seconds_in_bucket",
+                                       "id AS seq", "1.0D + id AS price", "1L AS size", "1L AS order_count").localCheckpoint()
+    spec = (("log_return", ("rv",)),)
+    rv = bucket_stats.bucket_aggregates(second_partials(trades, TRADE, spec=spec), TRADE, spec=spec, tails=(), segment_series=())
+    shuffled = rv._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "_lv_log_return" in shuffled
+    assert rv.first()["trade_log_return_rv"] == pytest.approx(math.sqrt(sum(math.log((i + 2) / (i + 1)) ** 2 for i in range(8))))
+
+
 def test_rmspe_and_rmse(spark):
     df = spark.createDataFrame([(1.0, 1.1), (2.0, 1.6), (4.0, 4.0)], "y double, p double")
     a, b = df.agg(rmspe("y", "p"), rmse("y", "p")).first()
