@@ -199,6 +199,13 @@ def test_quantiles_are_exact(spark, n_quantiles):
         assert np.allclose(fitted[c], want, rtol=1e-12) and len(fitted[c]) == len(want), c
 
 
+def test_quantiles_leave_most_values_where_they_are(spark):
+    """Only the values next to a quantile are shuffled after the ranges are made."""
+    fitted = fit_quantiles(spark.range(50_000).select(F.rand(1).alias("x")), ["x"], 10)
+    plan = fitted._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(n#" not in plan and "strategy=broadcast" in plan
+
+
 def test_inverse_normal_cdf_over_its_whole_range():
     u = np.concatenate([np.logspace(-300, -1, 60), np.linspace(0.05, 0.95, 50), 1 - np.logspace(-15, -2, 30)])
     assert np.allclose(inverse_normal_cdf(u), [statistics.NormalDist().inv_cdf(x) for x in u], rtol=1e-13, atol=1e-15)
