@@ -3,6 +3,8 @@
 import os
 import shutil
 import tempfile
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from tickfeatures import session
 from tickfeatures.operators.dimensions import stock_vocabulary
 from tickfeatures.operators.network import (
     NetSpec,
@@ -23,6 +26,7 @@ from tickfeatures.operators.network import (
     loss_and_grads,
     predict_network,
     save_network,
+    training_blocks,
 )
 from tickfeatures.operators.trees import (
     PART_ROWS,
@@ -201,3 +205,20 @@ def test_networks_beat_the_median_and_reload(spark):
         y = truth.target.to_numpy()
         assert ((truth.prediction > 0) & (truth.prediction < 1)).all()
         assert _rmspe(y, truth.prediction.to_numpy()) < _rmspe(y, np.median(y))
+
+
+def test_every_part_of_the_training_rows_has_a_partition_of_its_own(spark):
+    rows = spark.range(800).selectExpr("id", "string(id) as row_id", "id % 3 as stock_id_idx", "id / 800 as x1", "0.5D as target")
+    blocks = training_blocks(rows.where("id % 5 > 0"), rows.where("id % 5 = 0"), 8, ["x1"], 4)
+    dealt = blocks.rdd.glom().collect()
+    assert [{b.part for b in some} for some in dealt] == [{k} for k in range(8)]
+    assert sum(len(b.y) // 8 for some in dealt for b in some) == 800
+
+
+def test_the_package_is_shipped_once_by_models_that_train_side_by_side(spark, monkeypatch):
+    shipped = []
+    monkeypatch.setattr(session, "_SHIPPED", set())
+    monkeypatch.setattr(type(spark.sparkContext), "addPyFile", lambda _, path: (time.sleep(0.2), shipped.append(path)))
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(session.ship_package, [spark] * 5))
+    assert len(shipped) == 1
