@@ -1,6 +1,8 @@
 """Scoring with any model, versions of model folders, and the weights of the blend."""
 
 import os
+import uuid
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -128,3 +130,19 @@ def test_nine_of_ten_true_values_are_in_range(spark, n):
 def test_no_range_without_held_out_predictions(spark):
     none = spark.createDataFrame([], "target double, prediction double")
     assert ratio_range(none).around(spark.createDataFrame([(2.0,)], "target double")).first() == (2.0, None, None, None)
+
+
+def test_the_models_of_a_blend_are_trained_side_by_side(spark, monkeypatch):
+    folder, together = f"blend-{uuid.uuid4()}", Barrier(3, timeout=60)
+
+    def train(kind, error):
+        together.wait()
+        path = new_version(model_jobs.model_dir(spark, kind, folder))
+        spark.createDataFrame([("1-1", 0, 0.5, 0.5 + error)], "row_id string, fold int, target double, prediction double") \
+            .write.parquet(os.path.join(path, "oof"))
+        publish(spark, path)
+
+    monkeypatch.setattr(model_jobs, "train_tree_cv", lambda *_: train("trees", 0.1))
+    monkeypatch.setattr(model_jobs, "train_network_cv", lambda _, __, kind: train(kind, 0.2))
+    found = {r.model: r.rmspe for r in model_jobs.fit_blend_weights(spark, folder).collect()}
+    assert found == pytest.approx({"tree": 0.2, "embedding": 0.4, "autoencoder": 0.4})
