@@ -121,6 +121,19 @@ def test_the_first_trees_of_a_model_and_their_errors(spark):
         assert errors[n - 1] == pytest.approx(error)
 
 
+def test_trees_of_a_small_step_share_their_jobs(spark):
+    data = assemble(_planted(spark), ["x1", "x2"], {"x1": 0.0, "x2": 0.0}, 7, ["target"])
+    data = data.withColumn("residual", F.log("target")).withColumn("weight", F.lit(1.0)).cache()
+    spark.sparkContext.setJobGroup("grown trees", "")
+    model = _learner(TreeSettings(max_iter=40, max_depth=3), 7, 600.0).fit(data)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("grown trees")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert model.getNumTrees == 40 and 0 < len(jobs) < 40
+    assert model.treeWeights == pytest.approx([1 / 20] * 20 + [0.01] * 20)
+    errors = model.evaluateEachIteration(data, "squared")
+    assert errors[39] < errors[19] < errors[0]
+
+
 @pytest.fixture(scope="module")
 def market(sf001, tmp_path_factory):
     """A copy of the tables whose order book can receive further files."""
