@@ -87,6 +87,15 @@ def test_network_gradients_match_finite_differences(spec):
             assert numeric == pytest.approx(grads[name].flat[j], rel=1e-4, abs=1e-7), name
 
 
+@pytest.mark.parametrize("build", [NetSpec, autoencoder_spec, attentive_spec])
+def test_networks_work_in_the_precision_of_their_input(build):
+    rng, spec = np.random.default_rng(0), build(4, 3)
+    params = {name: value.astype("float32") for name, value in init_params(spec, 1, output_bias=-1.0).items()}
+    idx, x, y = rng.integers(0, 4, 6), rng.normal(size=(6, 3)).astype("float32"), rng.uniform(0.1, 0.5, 6).astype("float32")
+    _, _, grads, _ = loss_and_grads(params, spec, idx, x, y)
+    assert {g.dtype for name, g in grads.items() if not name.startswith("run:")} == {np.dtype("float32")}
+
+
 def test_trees_beat_the_median_and_reload(spark):
     table = _planted(spark)
     folder = tempfile.mkdtemp(prefix="tickfeatures-trees-")
@@ -226,6 +235,7 @@ def test_every_part_of_the_training_rows_has_a_partition_of_its_own(spark):
     dealt = blocks.rdd.glom().collect()
     assert [{b.part for b in some} for some in dealt] == [{k} for k in range(8)]
     assert sum(len(b.y) // 8 for some in dealt for b in some) == 800
+    assert sum(len(b.x) // 4 for some in dealt for b in some) == 800
 
 
 def test_the_package_is_shipped_once_by_models_that_train_side_by_side(spark, monkeypatch):
